@@ -46,12 +46,12 @@ def _norm(v, places):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x, places) for x in v.asDict().values())
+    if isinstance(v, dict):
+        return tuple(_norm(x, places) for x in v.values())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x, places) for x in v)
-    if isinstance(v, dict):
-        return tuple((k, _norm(x, places)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x, places)) for k, x in v.asDict().items())
     if pd.isna(v) if not isinstance(v, (str, bytes)) else False:
         return None
     return v
