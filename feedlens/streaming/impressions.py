@@ -10,13 +10,12 @@ the same snapshot.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import has_action, hour_start
 from feedlens.sources.tables import IMPRESSIONS
+from feedlens.streaming.runner import latest_snapshot, read_snapshot, run_batches, snapshots, write_snapshot
 
 KEYS = ("hour_start", "object_type")
 
@@ -30,35 +29,20 @@ def hourly_counts(rows: DataFrame) -> DataFrame:
 
 def merge_snapshot(spark: SparkSession, updates: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write `previous snapshot minus updated keys, plus updates` as snapshot `batch_id`."""
-    snaps = _snapshots(table_dir, before=batch_id)
-    if snaps:
-        prev = spark.read.parquet(os.path.join(table_dir, f"v={snaps[-1]}"))
+    versions = snapshots(table_dir, before=batch_id)
+    if versions:
+        prev = read_snapshot(spark, table_dir, versions[-1])
         # Null object_type is a group of its own, so keys are matched null-safely.
         cond = [prev[k].eqNullSafe(updates[k]) for k in KEYS]
         merged = prev.join(updates.select(*KEYS), on=cond, how="left_anti").unionByName(updates)
     else:
         merged = updates
-    merged.write.mode("overwrite").parquet(os.path.join(table_dir, f"v={batch_id}"))
-
-
-def _snapshots(table_dir: str, before: int | None = None) -> list[int]:
-    path = table_dir[len("file:"):] if table_dir.startswith("file:") else table_dir
-    if not os.path.isdir(path):
-        return []
-    ids = sorted(int(d[2:]) for d in os.listdir(path) if d.startswith("v=") and d[2:].isdigit()
-                 and os.path.exists(os.path.join(path, d, "_SUCCESS")))
-    return [i for i in ids if before is None or i < before]
-
-
-def latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
-    snaps = _snapshots(table_dir)
-    if not snaps:
-        raise FileNotFoundError(f"no snapshot in {table_dir}")
-    return spark.read.parquet(os.path.join(table_dir, f"v={snaps[-1]}"))
+    write_snapshot(merged, table_dir, batch_id)
 
 
 def run_hourly_counts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                      max_files_per_trigger: int = 1, dedup_delay: str = "1 hour") -> None:
+                      max_files_per_trigger: int = 1, dedup_delay: str = "1 hour",
+                      stop_after_batches: int | None = None) -> None:
     """Stream the impression folder (in arrival order) into the hourly count table until all available
     files are processed; resumable from `checkpoint_dir`."""
     stream = (spark.readStream.schema(IMPRESSIONS).option("maxFilesPerTrigger", max_files_per_trigger)
@@ -67,9 +51,5 @@ def run_hourly_counts(spark: SparkSession, source_dir: str, table_dir: str, chec
                 .dropDuplicatesWithinWatermark(["impression_id"]))
     counts = hourly_counts(distinct)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_snapshot(spark, batch, table_dir, batch_id)
-
-    query = (counts.writeStream.outputMode("update").foreachBatch(on_batch)
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_batches(counts, lambda batch, batch_id: merge_snapshot(spark, batch, table_dir, batch_id),
+                checkpoint_dir, stop_after_batches, output_mode="update")
