@@ -39,6 +39,8 @@ QUANTITATIVE = (
     "user_age", "num_companions", "counter_create_like", "age_ms", "ctr_gender", "ctr_high", "ctr_negative",
     "daily_recency", "feed_stats", "friend_comment_feeds", "friend_commenters", "friend_likes",
 )
+# The thirty model inputs of the boosted trees, in vector order.
+FEATURE_NAMES = (*CATEGORICAL, *QUANTITATIVE)
 
 
 def user_activity(imps: DataFrame) -> DataFrame:
@@ -291,6 +293,63 @@ def churn_model_rescore(spark: SparkSession, data_dir: str, model_dir: str | Non
     return score_with_saved_model(spark, model_dir, rows)
 
 
+def _model_rows(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """The split written by `train_churn_model` joined back to the impressions' feature columns."""
+    split = spark.read.parquet(os.path.join(model_dir, "split"))
+    feats = distinct_by(impressions(spark, data_dir), "impression_id", [*CATEGORICAL, *QUANTITATIVE])
+    return split.join(feats, on="impression_id", how="inner")
+
+
+def top_risk(scored: DataFrame, n: int = 40) -> DataFrame:
+    """The n predicted churners with the highest probability, ties by smaller impression_id."""
+    return (scored.filter(F.col("prediction") == 1.0)
+            .orderBy(F.col("probability").desc(), F.col("impression_id").asc()).limit(n))
+
+
+def _explained_rows(spark: SparkSession, data_dir: str, n: int = 40):
+    model_dir = fresh_dir(spark, "churn-explained")
+    scored = train_churn_model(spark, data_dir, "boosted", model_dir)
+    _, model, enc = load_churn_model(spark, model_dir)
+    rows = _model_rows(spark, data_dir, model_dir)
+    top = top_risk(scored, n).select("impression_id")
+    explained = rows.join(F.broadcast(top), on="impression_id").select(
+        "impression_id", enc.index_features().alias("features"))
+    return model_dir, model, enc, rows, explained
+
+
+def churn_tree_shap_summary(spark: SparkSession, data_dir: str, n: int = 40, k: int = 6) -> DataFrame:
+    """Exact tree Shapley contributions (margin space) of the boosted model for the n top-risk rows,
+    averaged per feature: the k lowest and k highest signed means."""
+    from feedlens.operators.explain import load_ensemble, signed_summary, tree_shap_rows
+    model_dir, _, _, _, explained = _explained_rows(spark, data_dir, n)
+    trees = load_ensemble(spark, os.path.join(model_dir, "model"))
+    contribs = tree_shap_rows(spark, trees, explained, "impression_id", "features", len(FEATURE_NAMES))
+    return signed_summary(contribs, FEATURE_NAMES, k)
+
+
+def churn_kernel_shap(spark: SparkSession, data_dir: str, n: int = 40, k: int = 6, samples: int = 1000,
+                      seed: int = 42) -> DataFrame:
+    """Sampled model-agnostic Shapley values of the churn probability for the n top-risk rows against ten
+    seeded background rows from the training split, summarised like the tree values."""
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from feedlens.operators.explain import kernel_shap, signed_summary
+    _, model, enc, rows, explained = _explained_rows(spark, data_dir, n)
+    background = (rows.filter(F.col("split") == "train")
+                  .withColumn("_u", seeded_uniform(seed, "impression_id"))
+                  .orderBy("_u", "impression_id").limit(10)
+                  .select(enc.index_features().alias("features")))
+
+    def score(df: DataFrame) -> DataFrame:
+        out = model.transform(df.withColumn("_v", array_to_vector("features")).drop("features")
+                              .withColumnRenamed("_v", "features"))
+        return out.withColumn("p", vector_to_array("probability")[1]).drop(
+            "rawPrediction", "probability", "prediction")
+
+    contribs = kernel_shap(spark, score, explained, background, "impression_id", "features",
+                           len(FEATURE_NAMES), samples, seed)
+    return signed_summary(contribs, FEATURE_NAMES, k)
+
+
 def evaluate_scored(scored: DataFrame) -> DataFrame:
     """AUC, accuracy, precision and recall of scored rows."""
     return binary_metrics(scored, "is_churn", "prediction", "probability")
