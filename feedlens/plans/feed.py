@@ -9,7 +9,9 @@ bounded by n and are the only broadcast tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import has_action, hour_of_day, is_missing, nan_to_null, seeded_uniform
@@ -17,6 +19,7 @@ from feedlens.operators.profile import comparable_text, series_per_key
 from feedlens.operators.relational import distinct_by, keep_keys, rank_rows, top_k_per_group, top_n_keys
 from feedlens.operators.sampling import random_split, seeded_sample
 from feedlens.operators.stats import chi_square_from_cells, contingency_cells
+from feedlens.session import fresh_dir
 from feedlens.sources.tables import IMPRESSIONS, read_table
 
 OBJECT_TYPES = ("Photo", "Post", "Video")
@@ -49,6 +52,53 @@ def top_active_users(imps: DataFrame, n: int) -> DataFrame:
                       distinct_on="impression_id")
 
 
+# Event times accepted by the clean load: [2000-01-01, 2100-01-01) UTC, in epoch milliseconds.
+MIN_EVENT_MS = 946_684_800_000
+MAX_EVENT_MS = 4_102_444_800_000
+
+
+def clean_rejection_reason() -> F.Column:
+    ts = F.col("audit_timestamp")
+    return (F.when(F.col("user_id").isNull(), "missing user_id")
+            .when(F.col("object_id").isNull(), "missing object_id")
+            .when(ts.isNull(), "missing audit_timestamp")
+            .when((ts < MIN_EVENT_MS) | (ts >= MAX_EVENT_MS), "audit_timestamp out of range"))
+
+
+def split_clean(imps: DataFrame) -> DataFrame:
+    """Every row with `reason`: null for the kept copy of a usable impression, otherwise why it is set
+    aside (unusable keys or time, or a repeated delivery of a kept impression). NaN in double columns
+    becomes null; event_ts and event_date are the event time in UTC."""
+    w = Window.partitionBy("impression_id").orderBy(F.col("received_at").asc_nulls_last())
+    copy_no = F.row_number().over(w)
+    doubles = {f.name for f in IMPRESSIONS.fields if f.dataType.simpleString() == "double"}
+    cols = [nan_to_null(f.name).alias(f.name) if f.name in doubles else F.col(f.name) for f in IMPRESSIONS.fields]
+    out = imps.select(*cols).withColumn("_copy", copy_no)
+    reason = F.coalesce(clean_rejection_reason(), F.when(F.col("_copy") > 1, F.lit("repeated delivery")))
+    return (out.withColumn("reason", reason).drop("_copy")
+            .withColumn("event_ts", F.timestamp_millis("audit_timestamp"))
+            .withColumn("event_date", F.date_from_unix_date(
+                F.floor(F.col("audit_timestamp") / F.lit(86_400_000)).cast("int"))))
+
+
+def load_clean_impressions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the clean impression table (`out_dir`/clean) and the set-aside rows with their reason
+    (`out_dir`/quarantine). The split is computed once and written per output with overwrite, so a
+    rerun after a stop replaces partial output and yields the same rows."""
+    rows = split_clean(impressions(spark, data_dir))
+    staged = os.path.join(out_dir, "_split")
+    rows.write.mode("overwrite").parquet(staged)
+    rows = spark.read.parquet(staged)
+    rows.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(os.path.join(out_dir, "clean"))
+    rows.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    return spark.read.parquet(os.path.join(out_dir, "clean"))
+
+
+def impressions_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clean impression table: one row per usable impression, event time as timestamp and date."""
+    return load_clean_impressions(spark, data_dir, out_dir or fresh_dir(spark, "impressions-clean"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Queries (spark, data_dir) -> DataFrame
 
@@ -346,3 +396,17 @@ def _profile_sql() -> str:
 
 
 IMPRESSION_COLUMN_PROFILE_SQL = _profile_sql()
+
+_CLEAN_COLS = ", ".join(
+    f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END AS {f.name}" if f.dataType.simpleString() == "double"
+    else f.name for f in IMPRESSIONS.fields)
+
+IMPRESSIONS_CLEAN_LOAD_SQL = f"""
+WITH imp AS (SELECT * FROM impressions
+  QUALIFY row_number() OVER (PARTITION BY impression_id ORDER BY received_at) = 1)
+SELECT {_CLEAN_COLS}, make_timestamp(audit_timestamp * 1000) AS event_ts,
+       CAST(make_timestamp(audit_timestamp * 1000) AS DATE) AS event_date
+FROM imp
+WHERE user_id IS NOT NULL AND object_id IS NOT NULL AND audit_timestamp IS NOT NULL
+  AND audit_timestamp >= {MIN_EVENT_MS} AND audit_timestamp < {MAX_EVENT_MS}
+"""
