@@ -7,6 +7,7 @@ layout picks the same rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,12 @@ def random_split(df: DataFrame, id_col: str, train_weight: float = 0.7, seed: in
     return df.withColumn(split_col, F.when(u < F.lit(train_weight), "train").otherwise("test"))
 
 
+def _exact_floor_share(n, ratio: float):
+    """floor(ratio * n) in decimal arithmetic: 0.7 * 170 is 119, not the 118.99999999999999 of doubles."""
+    share = F.lit(Decimal(repr(ratio)))
+    return F.floor(n.cast("decimal(38,0)") * share).cast("long")
+
+
 def exact_split(df: DataFrame, id_col: str, ratio: float, seed: int, by: Sequence[str] = (),
                 split_col: str = "split") -> DataFrame:
     """Within each group of `by`, order rows by (seeded_uniform(seed, id), id); the first
@@ -55,7 +62,7 @@ def exact_split(df: DataFrame, id_col: str, ratio: float, seed: int, by: Sequenc
     counts = (counts
               .withColumn("_cum", F.sum("_n").over(w_cum))
               .withColumn("_total", F.sum("_n").over(w_all))
-              .withColumn("_target", F.floor(F.col("_total") * F.lit(ratio)))
+              .withColumn("_target", _exact_floor_share(F.col("_total"), ratio))
               .withColumn("_before", F.col("_cum") - F.col("_n")))
     # The boundary bucket is the first whose cumulative count reaches the target; when the target is
     # 0 it is the first bucket, and every row there falls after the boundary.

@@ -407,7 +407,7 @@ def churn_feature_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
 _DISTINCT = """imp AS (SELECT * FROM impressions
   QUALIFY row_number() OVER (PARTITION BY impression_id ORDER BY received_at) = 1)"""
 _LABELS = f"""act AS (SELECT user_id, max(audit_timestamp) AS last_ms, count(*) AS n,
-    arg_max(user_country, (audit_timestamp, impression_id)) AS user_country FROM imp GROUP BY user_id),
+    arg_max(struct_pack(c := user_country), (audit_timestamp, impression_id)).c AS user_country FROM imp GROUP BY user_id),
 lab AS (SELECT *, (t - last_ms) / {float(MS_PER_DAY)} AS days_absent,
     CASE WHEN (t - last_ms) / {float(MS_PER_DAY)} > {float(WAIT_DAYS)} THEN 1.0 ELSE 0.0 END AS is_churn
   FROM act, (SELECT max(audit_timestamp) AS t FROM impressions))"""
