@@ -355,6 +355,37 @@ def evaluate_scored(scored: DataFrame) -> DataFrame:
     return binary_metrics(scored, "is_churn", "prediction", "probability")
 
 
+def churn_boosted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out AUC, accuracy, precision and recall of the boosted churn model."""
+    return evaluate_scored(churn_boosted_trees(spark, data_dir))
+
+
+def logistic_gradient_norm(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Euclidean norm of the mean log-loss gradient over the train rows at the saved logistic fit
+    (near zero at an unpenalised optimum), from one Summarizer aggregation."""
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+    _, model, enc = load_churn_model(spark, model_dir)
+    rows = _model_rows(spark, data_dir, model_dir).filter(F.col("split") == "train")
+    x = F.concat(enc.one_hot_features(), F.array(F.lit(1.0)))
+    coef = F.array(*[F.lit(float(c)) for c in model.coefficients.toArray()], F.lit(float(model.intercept)))
+    feats = rows.select(x.alias("x"), "is_churn")
+    margin = F.aggregate(F.zip_with("x", coef, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+    resid = 1.0 / (1.0 + F.exp(-margin)) - F.col("is_churn")
+    grad = feats.select(array_to_vector(F.transform("x", lambda v: v * resid)).alias("g"))
+    mean = grad.agg(Summarizer.mean(F.col("g")).alias("g")).first()["g"].toArray()
+    return spark.createDataFrame([(float(sum(v * v for v in mean) ** 0.5), int(len(mean)))],
+                                 "gradient_norm double, slots int")
+
+
+def churn_logistic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out AUC, accuracy, precision and recall of the logistic model, with the norm of the mean
+    train log-loss gradient at the fit."""
+    model_dir = fresh_dir(spark, "churn-logistic")
+    scored = train_churn_model(spark, data_dir, "logistic", model_dir)
+    return evaluate_scored(scored).crossJoin(logistic_gradient_norm(spark, data_dir, model_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Stand-in score
 

@@ -120,3 +120,14 @@ def top_user_saved_model_scoring(spark: SparkSession, data_dir: str, model_dir:
         train_mode(spark, data_dir, model_dir)
     rows, _ = top_user_rows(spark, data_dir)
     return predict_mode(spark, model_dir, rows)
+
+
+def top_user_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy of the network next to always predicting the commonest train user."""
+    scored = top_user_identification(spark, data_dir)
+    rows, _ = top_user_rows(spark, data_dir)
+    common = (rows.filter(F.col("split") == "train").groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+              .orderBy(F.col("n").desc(), F.col("user_id").asc()).limit(1).select(F.col("user_id").alias("_top")))
+    baseline = (rows.filter(F.col("split") == "test").crossJoin(F.broadcast(common))
+                .agg(F.avg((F.col("user_id") == F.col("_top")).cast("double")).alias("baseline_accuracy")))
+    return accuracy(scored).crossJoin(baseline)
