@@ -70,10 +70,22 @@ def user_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_impressions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Distinct impressions with the listed columns and their user's is_churn."""
+    return _labelled(spark, data_dir, *columns)[0]
+
+
+def _labelled(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Labelled distinct impressions, and one row of class counts (_p, _q, _n) in impressions, taken
+    from the per-user aggregate so that the impressions need no second pass."""
     imps = impressions(spark, data_dir)
-    labels = label_users(user_activity(imps)).select("user_id", "is_churn")
+    labels = label_users(user_activity(imps))
     rows = distinct_by(imps, "impression_id", ["user_id", *columns])
-    return rows.join(labels, on="user_id", how="inner")
+    churned = F.col("is_churn") == 1.0
+    counts = labels.agg(
+        F.coalesce(F.sum(F.when(churned, F.col("n_impressions"))), F.lit(0)).alias("_p"),
+        F.coalesce(F.sum(F.when(~churned, F.col("n_impressions"))), F.lit(0)).alias("_q"),
+        F.coalesce(F.sum("n_impressions"), F.lit(0)).alias("_n"),
+    )
+    return rows.join(labels.select("user_id", "is_churn"), on="user_id", how="inner"), counts
 
 
 # ---------------------------------------------------------------------------------------------
@@ -111,8 +123,8 @@ def churn_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_undersample(spark: SparkSession, data_dir: str, mode: str = "total", seed: int = 1234) -> DataFrame:
     """Labelled impressions with retained rows kept at rate positives / all rows (or / negatives)."""
-    rows = labelled_impressions(spark, data_dir)
-    return undersample(rows, "impression_id", "is_churn", seed, mode).select("impression_id", "user_id", "is_churn")
+    rows, counts = _labelled(spark, data_dir)
+    return undersample(rows, "impression_id", "is_churn", seed, mode, counts).select("impression_id", "user_id", "is_churn")
 
 
 def churn_undersample_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,17 +138,27 @@ def split_undersampled(rows: DataFrame, ratio: float = 0.7, seed: int = 42) -> D
         "impression_id", "user_id", "is_churn", "split")
 
 
-def write_split_tables(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
-    """Write the split as one table partitioned by split (train/ and test/ folders) and read it back,
-    which also cuts the lineage of everything downstream."""
-    rows.write.mode("overwrite").partitionBy("split").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("impression_id", "user_id", "is_churn", "split")
+def training_rows(spark: SparkSession, data_dir: str, out_dir: str, *columns: str) -> DataFrame:
+    """Undersampled labelled impressions with their stratified split and the listed feature columns,
+    written to `out_dir`/rows (partitioned by split) and read back. Impressions are deduplicated once,
+    with the feature columns carried along; the class counts come from the per-user aggregate, and the
+    sampled rows are kept in memory and disk while the split boundaries are computed from them."""
+    from pyspark import StorageLevel
+    labelled, counts = _labelled(spark, data_dir, *columns)
+    sampled = undersample(labelled, "impression_id", "is_churn", 1234, "total", counts).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    split = exact_split(sampled, "impression_id", 0.7, 42, by=["is_churn"])
+    path = os.path.join(out_dir, "rows")
+    split.write.mode("overwrite").partitionBy("split").parquet(path)
+    sampled.unpersist()
+    return spark.read.parquet(path)
 
 
 def churn_training_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stratified 70/30 split of the undersampled labelled impressions, written as training tables."""
-    rows = split_undersampled(churn_undersample(spark, data_dir))
-    return write_split_tables(spark, rows, out_dir or fresh_dir(spark, "churn-split"))
+    """Stratified 70/30 split of the undersampled labelled impressions, written as training tables
+    (train/ and test/ folders under `out_dir`/rows)."""
+    rows = training_rows(spark, data_dir, out_dir or fresh_dir(spark, "churn-split"))
+    return rows.select("impression_id", "user_id", "is_churn", "split")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -193,11 +215,10 @@ class ChurnEncoders:
                    json.loads(load_json(spark, path, "dtypes")))
 
 
-def split_with_features(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
-    """The written training split joined back to the impressions' feature columns."""
-    split = churn_training_split(spark, data_dir, split_dir)
-    feats = distinct_by(impressions(spark, data_dir), "impression_id", [*CATEGORICAL, *QUANTITATIVE])
-    return split.join(feats, on="impression_id", how="inner")
+def split_with_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The training split with the thirty feature columns, stored under `out_dir`, so the encoder fits
+    and model fits that follow scan a stored table."""
+    return training_rows(spark, data_dir, out_dir or fresh_dir(spark, "churn-rows"), *CATEGORICAL, *QUANTITATIVE)
 
 
 def churn_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +258,7 @@ def train_churn_model(spark: SparkSession, data_dir: str, kind: str, model_dir:
     and return the scored test rows."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import array_to_vector
-    rows = split_with_features(spark, data_dir, os.path.join(model_dir, "split"))
+    rows = split_with_features(spark, data_dir, model_dir)
     train = rows.filter(F.col("split") == "train")
     enc = ChurnEncoders.fit(train)
     if kind == "boosted":
@@ -247,7 +268,7 @@ def train_churn_model(spark: SparkSession, data_dir: str, kind: str, model_dir:
         data = train.select(array_to_vector(enc.one_hot_features()).alias("features"),
                             F.col("is_churn").alias("label"))
         lr = LogisticRegression(regParam=0.0, elasticNetParam=0.0, fitIntercept=True, standardization=False,
-                                maxIter=200, tol=1e-9)
+                                maxIter=100, tol=1e-7)
         model = lr.fit(data)
         features = enc.one_hot_features()
     else:
@@ -294,10 +315,8 @@ def churn_model_rescore(spark: SparkSession, data_dir: str, model_dir: str | Non
 
 
 def _model_rows(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """The split written by `train_churn_model` joined back to the impressions' feature columns."""
-    split = spark.read.parquet(os.path.join(model_dir, "split"))
-    feats = distinct_by(impressions(spark, data_dir), "impression_id", [*CATEGORICAL, *QUANTITATIVE])
-    return split.join(feats, on="impression_id", how="inner")
+    """The split with feature columns written by `train_churn_model`."""
+    return spark.read.parquet(os.path.join(model_dir, "rows"))
 
 
 def top_risk(scored: DataFrame, n: int = 40) -> DataFrame:

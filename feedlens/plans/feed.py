@@ -82,16 +82,14 @@ def split_clean(imps: DataFrame) -> DataFrame:
 
 
 def load_clean_impressions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the clean impression table (`out_dir`/clean) and the set-aside rows with their reason
-    (`out_dir`/quarantine). The split is computed once and written per output with overwrite, so a
-    rerun after a stop replaces partial output and yields the same rows."""
+    """Write every row once, partitioned by status: `out_dir`/status=clean holds the clean impression
+    table, `out_dir`/status=quarantine the set-aside rows with their reason. The write overwrites the
+    folder, so a rerun after a stop replaces partial output and yields the same rows."""
     rows = split_clean(impressions(spark, data_dir))
-    staged = os.path.join(out_dir, "_split")
-    rows.write.mode("overwrite").parquet(staged)
-    rows = spark.read.parquet(staged)
-    rows.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(os.path.join(out_dir, "clean"))
-    rows.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    return spark.read.parquet(os.path.join(out_dir, "clean"))
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    rows.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    clean = spark.read.parquet(os.path.join(out_dir, "status=clean"))
+    return clean.select(*[f.name for f in IMPRESSIONS.fields], "event_ts", "event_date")
 
 
 def impressions_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
