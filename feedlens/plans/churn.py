@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import MS_PER_DAY, elapsed_days, seeded_uniform
 from feedlens.operators.features import (CategoryIndex, MeanScale, category_text, fit_category_index,
                                          fit_mean_scale, load_json, save_json)
-from feedlens.operators.metrics import binary_metrics, roc_auc
+from feedlens.operators.metrics import binary_metrics
 from feedlens.operators.relational import distinct_by, rank_rows
 from feedlens.operators.sampling import exact_split, undersample
 from feedlens.operators.stats import chi_square_from_cells, contingency_cells

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import has_action, hour_of_day, is_missing, nan_to_null, seeded_uniform
+from feedlens.functions.columns import has_action, hour_of_day, is_missing, nan_to_null
 from feedlens.operators.profile import comparable_text, series_per_key
-from feedlens.operators.relational import distinct_by, keep_keys, rank_rows, top_k_per_group, top_n_keys
+from feedlens.operators.relational import distinct_by, keep_keys, top_k_per_group, top_n_keys
 from feedlens.operators.sampling import random_split, seeded_sample
 from feedlens.operators.stats import chi_square_from_cells, contingency_cells
 from feedlens.session import fresh_dir
@@ -66,28 +66,36 @@ def clean_rejection_reason() -> F.Column:
 
 
 def split_clean(imps: DataFrame) -> DataFrame:
-    """Every row with `reason`: null for the kept copy of a usable impression, otherwise why it is set
-    aside (unusable keys or time, or a repeated delivery of a kept impression). NaN in double columns
-    becomes null; event_ts and event_date are the event time in UTC."""
-    w = Window.partitionBy("impression_id").orderBy(F.col("received_at").asc_nulls_last())
-    copy_no = F.row_number().over(w)
+    """One row per impression_id with `reason`: null when usable, otherwise why it is set aside. NaN in
+    double columns becomes null; event_ts and event_date are the event time in UTC.
+
+    Copies are dropped by aggregation, which combines them before the shuffle, so even an impression
+    repeated across a large share of the log is reduced map-side rather than gathered in one task."""
     doubles = {f.name for f in IMPRESSIONS.fields if f.dataType.simpleString() == "double"}
     cols = [nan_to_null(f.name).alias(f.name) if f.name in doubles else F.col(f.name) for f in IMPRESSIONS.fields]
-    out = imps.select(*cols).withColumn("_copy", copy_no)
-    reason = F.coalesce(clean_rejection_reason(), F.when(F.col("_copy") > 1, F.lit("repeated delivery")))
-    return (out.withColumn("reason", reason).drop("_copy")
+    out = distinct_by(imps, "impression_id").select(*cols)
+    return (out.withColumn("reason", clean_rejection_reason())
             .withColumn("event_ts", F.timestamp_millis("audit_timestamp"))
             .withColumn("event_date", F.date_from_unix_date(
                 F.floor(F.col("audit_timestamp") / F.lit(86_400_000)).cast("int"))))
 
 
+def repeated_deliveries(imps: DataFrame) -> DataFrame:
+    """(impression_id, extra_copies) for impressions delivered more than once; reads only the id."""
+    counts = imps.groupBy("impression_id").agg(F.count(F.lit(1)).alias("copies"))
+    return counts.filter(F.col("copies") > 1).select("impression_id", (F.col("copies") - 1).alias("extra_copies"))
+
+
 def load_clean_impressions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write every row once, partitioned by status: `out_dir`/status=clean holds the clean impression
-    table, `out_dir`/status=quarantine the set-aside rows with their reason. The write overwrites the
-    folder, so a rerun after a stop replaces partial output and yields the same rows."""
-    rows = split_clean(impressions(spark, data_dir))
+    """Write every distinct impression once, partitioned by status: `out_dir`/status=clean holds the
+    clean impression table, `out_dir`/status=quarantine the unusable rows with their reason; the extra
+    copies of repeated deliveries are counted in `out_dir`/repeats. Writes overwrite their folders, so
+    a rerun after a stop replaces partial output and yields the same rows."""
+    imps = impressions(spark, data_dir)
+    rows = split_clean(imps)
     status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     rows.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    repeated_deliveries(imps).write.mode("overwrite").parquet(os.path.join(out_dir, "repeats"))
     clean = spark.read.parquet(os.path.join(out_dir, "status=clean"))
     return clean.select(*[f.name for f in IMPRESSIONS.fields], "event_ts", "event_date")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.plans.catalog import (CATALOG_COLUMNS, CATALOG_SCHEMA, DETAIL_SCHEMA, EXTERNAL_SCHEMA,
                                     assemble_content, body_texts, detail_rows, items_from_cards,
-                                    latest_per_url, listing_cards, ok_pages, upsert)
+                                    latest_per_url, listing_cards, upsert)
 from feedlens.sources.tables import CATALOG_PAGES
 from feedlens.streaming.runner import latest_snapshot, run_batches, write_snapshot
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import has_action, hour_start
 from feedlens.sources.tables import IMPRESSIONS
-from feedlens.streaming.runner import latest_snapshot, read_snapshot, run_batches, snapshots, write_snapshot
+from feedlens.streaming.runner import read_snapshot, run_batches, snapshots, write_snapshot
 
 KEYS = ("hour_start", "object_type")
 
