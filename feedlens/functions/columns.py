@@ -115,3 +115,17 @@ def minmax_fixed(text: str | Column, lo: float, hi: float) -> Column:
 def is_http_uri(uri: str | Column) -> Column:
     """http or https (any case), '://', then a non-empty host without spaces."""
     return F.coalesce(col(uri).rlike(r"(?s)^(?i:https?)://[^/?#\s]+([/?#].*)?$"), F.lit(False))
+
+
+def softmax_argmax(logits: str | Column) -> Column:
+    """struct(class_index, probability) of an array of logits: the max-shifted softmax's winning index (the
+    first one on ties) and its probability."""
+    x = col(logits)
+    top = F.array_max(x)
+    total = F.aggregate(F.transform(x, lambda v: F.exp(v - top)), F.lit(0.0), lambda acc, v: acc + v)
+    return F.struct((F.array_position(x, top) - 1).cast("int").alias("class_index"), (F.lit(1.0) / total).alias("probability"))
+
+
+def vector_element(values: str | Column, i: int) -> Column:
+    """Element i (zero-based) of an array column, null when out of range."""
+    return F.get(col(values), i)

@@ -120,3 +120,19 @@ def save_json(spark: SparkSession, path: str, name: str, text: str) -> None:
 
 def load_json(spark: SparkSession, path: str, name: str) -> str:
     return spark.read.parquet(os.path.join(path, name)).first()["spec"]
+
+
+def select_by_role(df: DataFrame, roles: dict[str, str], keep: Sequence[str] = (),
+                   order: Sequence[str] = ("quantitative", "categorical", "binary", "label")) -> DataFrame:
+    """Project the columns declared with a role, grouped in role order (declaration order within a
+    role), after the `keep` columns. Roles are declared by hand, never inferred."""
+    unknown = set(roles.values()) - set(order)
+    if unknown:
+        raise ValueError(f"unknown roles {sorted(unknown)}")
+    cols = [c for r in order for c, role in roles.items() if role == r]
+    return df.select(*keep, *cols)
+
+
+def transform_columns(df: DataFrame, columns: Sequence[str], fn) -> DataFrame:
+    """Apply one Column function to each listed column; the other columns pass through."""
+    return df.withColumns({c: fn(F.col(c)) for c in columns})

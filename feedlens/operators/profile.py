@@ -102,3 +102,21 @@ def series_per_key(df: DataFrame, key: str, order_col: str, value_col: str,
         F.transform("_s", lambda s: s[value_col]).alias(value_name),
         F.aggregate("_s", F.lit(0).cast("long"), lambda acc, s: acc + s[value_col]).alias(total_name),
     )
+
+
+def value_counts(df: DataFrame, keys: Sequence[str], drop_missing: bool = False, count_col: str = "count") -> DataFrame:
+    """Rows per key combination; a null (or NaN) key forms its own group unless `drop_missing`."""
+    if drop_missing:
+        for k in keys:
+            c = F.col(k)
+            df = df.filter(c.isNotNull() & ~F.isnan(c)) if dict(df.dtypes)[k] in ("double", "float") else df.filter(c.isNotNull())
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
+
+
+def vector_mean(df: DataFrame, values: str, by: Sequence[str] = (), out: str = "mean") -> DataFrame:
+    """Element-wise mean of an array column per `by` group (slot by slot, partial-then-final)."""
+    by = list(by)
+    slots = df.select(*by, F.posexplode(values).alias("_i", "_v"))
+    means = slots.groupBy(*by, "_i").agg(F.avg("_v").alias("_m"))
+    packed = means.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("_i", "_m"))).alias("_s"))
+    return packed.select(*by, F.transform("_s", lambda s: s["_m"]).alias(out))

@@ -323,3 +323,23 @@ r AS (SELECT post_id, row_number() OVER (ORDER BY
       count(*) OVER () AS n FROM p)
 SELECT post_id, CASE WHEN rk <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM r
 """
+
+_MEASURES_NO_TARGET = ", ".join(c for c in COMMENT_MEASURES if c != TARGET)
+
+COMMENT_OLS_BASELINE_SQL = f"""
+WITH s AS ({COMMENT_CLIP_AND_SCALE_SQL}),
+sp AS ({COMMENT_EXACT_SPLIT_SQL}),
+r AS ({COMMENT_CORRELATION_SCREEN_SQL}),
+best AS (SELECT column_name FROM r WHERE r IS NOT NULL ORDER BY abs(r) DESC, column_name LIMIT 1),
+l AS (UNPIVOT (SELECT post_id, {_MEASURES_NO_TARGET} FROM s) ON {_MEASURES_NO_TARGET} INTO NAME column_name VALUE x),
+d AS (SELECT l.post_id, l.x, s.output, sp.split FROM l JOIN best USING (column_name)
+      JOIN s USING (post_id) JOIN sp USING (post_id)),
+fit AS (SELECT regr_slope(output, x) AS slope, regr_intercept(output, x) AS intercept FROM d WHERE split = 'train'),
+pr AS (SELECT d.*, fit.slope * d.x + fit.intercept AS p, fit.slope, fit.intercept FROM d, fit)
+SELECT split, (SELECT column_name FROM best) AS feature, slope, intercept, count(*) AS n,
+       avg((p - output) ^ 2) / 2 AS half_mse, sqrt(avg((p - output) ^ 2)) AS rmse,
+       CASE WHEN var_pop(output) > 0 THEN 1 - sum((p - output) ^ 2) / (var_pop(output) * count(*)) END AS r2,
+       CASE WHEN var_samp(p) > 0 THEN 1 - avg((p - output) ^ 2) / var_samp(p) END AS r2_pred_var,
+       sqrt(avg((p - output) ^ 2) / 2) AS root_half_mse
+FROM pr GROUP BY split, slope, intercept
+"""

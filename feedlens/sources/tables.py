@@ -155,3 +155,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     check_schema(spark.read.parquet(path).schema, declared, path)
     return spark.read.schema(declared).parquet(path)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A CSV table with a header, read with a declared schema: cells are trimmed, an empty cell is
+    missing, the header must name the declared columns, and any other value that does not parse as its
+    column's type fails the job instead of turning into null."""
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+            .option("mode", "FAILFAST").option("ignoreLeadingWhiteSpace", True)
+            .option("ignoreTrailingWhiteSpace", True).option("nullValue", "").csv(path))

@@ -181,3 +181,42 @@ def test_search_quality_examples(spark):
     assert (empty.searches_count, empty.ctr_at, empty.ahc) == (0, [0.0] * 5, 0.0)
     counts = {r.link_pos: r.searches for r in click_counts(log).collect()}
     assert counts == {0: 2, 1: 2, 2: 1, 3: 0, 4: 0, 5: 1}
+
+
+def test_softmax_argmax_and_vector_helpers(spark):
+    from feedlens.operators.profile import value_counts, vector_mean
+    df = spark.createDataFrame([([1.0, 3.0, 3.0], "a"), ([0.0, 0.0, 2.0], "a"), ([5.0, 1.0, 1.0], None)],
+                               "l array<double>, k string")
+    rows = df.select(C.softmax_argmax("l").alias("s"), C.vector_element("l", 2).alias("e")).collect()
+    assert rows[0].s.class_index == 1 and rows[0].s.probability == pytest.approx(math.exp(0) / (math.exp(-2) + 2))
+    assert rows[2].s.class_index == 0 and rows[1].e == 2.0
+    means = {r.k: r.mean for r in vector_mean(df, "l", ["k"]).collect()}
+    assert means["a"] == [0.5, 1.5, 2.5] and means[None] == [5.0, 1.0, 1.0]
+    counts = {r.k: r["count"] for r in value_counts(df, ["k"]).collect()}
+    assert counts == {"a": 2, None: 1}
+    assert {r.k for r in value_counts(df, ["k"], drop_missing=True).collect()} == {"a"}
+
+
+def test_csv_reader_is_strict(spark, tmp_path):
+    from feedlens.sources.tables import read_csv_table
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("a", T.DoubleType()), T.StructField("b", T.DoubleType())])
+    good = tmp_path / "good"
+    good.mkdir()
+    (good / "part.csv").write_text("a,b\n 1.5 , 2\n,3\n")
+    rows = read_csv_table(spark, str(good), schema).collect()
+    assert [(r.a, r.b) for r in rows] == [(1.5, 2.0), (None, 3.0)]
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "part.csv").write_text("a,b\n1,x\n")
+    with pytest.raises(Exception):
+        read_csv_table(spark, str(bad), schema).collect()
+
+
+def test_role_projection_and_transforms(spark):
+    from feedlens.operators.features import select_by_role, transform_columns
+    df = spark.createDataFrame([(1, 2.0, 3.0, 0.0, 9.0)], "id long, q double, c double, b double, y double")
+    out = select_by_role(df, {"c": "categorical", "y": "label", "q": "quantitative", "b": "binary"}, keep=["id"])
+    assert out.columns == ["id", "q", "c", "b", "y"]
+    doubled = transform_columns(out, ["q", "y"], lambda x: x * 2).first()
+    assert (doubled.q, doubled.c, doubled.y) == (4.0, 3.0, 18.0)
