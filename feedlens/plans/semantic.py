@@ -72,16 +72,33 @@ def exact_candidates(queries: DataFrame, items: DataFrame, min_cos: float) -> Da
             .select("qkey", "ikey").distinct())
 
 
-def lsh_candidates(queries: DataFrame, items: DataFrame, min_cos: float, dims: int = DIMENSIONS,
-                   bucket_length: float = 1.0, tables: int = 4, seed: int = 7) -> DataFrame:
-    """Approximate candidate pairs from bucketed random projections of the unit vectors (Euclidean
-    distance sqrt(2 - 2 cos)); pairs that never share a bucket are missed."""
+FOLDED_DIMENSIONS = 1 << 10
+
+
+def folded_vectors(long_df: DataFrame, key_name: str, width: int = FOLDED_DIMENSIONS) -> DataFrame:
+    """Dense unit vectors of a fixed small width, by adding dimensions modulo `width`: a hashed sketch
+    of the sparse vector (collisions only perturb dot products), built with built-in expressions so
+    no Python runs per row. Used only to find candidates; scores come from the full vectors."""
+    from pyspark.ml.functions import array_to_vector
+    folded = (long_df.groupBy("key", F.pmod(F.col("dim"), F.lit(width)).alias("f"))
+              .agg(F.sum("weight").alias("w")))
+    packed = folded.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("f", "w"))).alias("m"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
+                        lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)))
+    norm = F.sqrt(F.aggregate(F.col("_d"), F.lit(0.0), lambda acc, v: acc + v * v))
+    return (packed.select("key", dense.alias("_d"))
+            .select(F.col("key").alias(key_name),
+                    array_to_vector(F.transform("_d", lambda v: v / F.greatest(norm, F.lit(1e-12)))).alias("v")))
+
+
+def lsh_candidates(queries: DataFrame, items: DataFrame, min_cos: float, bucket_length: float = 1.0,
+                   tables: int = 4, seed: int = 7) -> DataFrame:
+    """Approximate candidate pairs from bucketed random projections of the folded unit vectors
+    (Euclidean distance sqrt(2 - 2 cos)); pairs that never share a bucket are missed."""
     from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.linalg import SparseVector, VectorUDT
 
-    to_vec = F.udf(lambda m: SparseVector(dims, sorted(m.items())), VectorUDT())
-    qv = pack(queries).select(F.col("key").alias("qkey"), to_vec("vec").alias("v"))
-    iv = pack(items).select(F.col("key").alias("ikey"), to_vec("vec").alias("v"))
+    qv = folded_vectors(queries, "qkey")
+    iv = folded_vectors(items, "ikey")
     lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
                                       numHashTables=tables, seed=seed).fit(iv)
     radius = (2.0 - 2.0 * min_cos) ** 0.5

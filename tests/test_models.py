@@ -152,3 +152,31 @@ def test_decayed_descent_stops_on_small_change():
     for t in range(1, steps + 1):
         ref = ref - 0.1 / math.sqrt(t) * (xtx @ ref - xty) / 10
     assert np.allclose(w, ref)
+
+
+def test_adam_history_matches_direct_loop_on_posts(spark):
+    import os
+    from feedlens.plans import comments
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = comments.prepared_posts(spark, data_dir)
+    data, names = comments.design(spark, rows)
+    pdf = data.toPandas()
+    got = {r.step: r for r in comments.comment_adam_regression(spark, data_dir, steps=40).collect()}
+    tr, te = pdf[pdf.split == "train"], pdf[pdf.split == "test"]
+    xt = np.hstack([np.vstack(tr.x.to_numpy()), np.ones((len(tr), 1))])
+    xs = np.hstack([np.vstack(te.x.to_numpy()), np.ones((len(te), 1))])
+    yt, ys = tr.y.to_numpy(), te.y.to_numpy()
+    w, m, v = np.zeros(xt.shape[1]), np.zeros(xt.shape[1]), np.zeros(xt.shape[1])
+    for t in range(1, 41):
+        g = xt.T @ (xt @ w - yt) / len(yt)
+        m = 0.9 * m + 0.1 * g
+        v = 0.999 * v + 0.001 * g * g
+        w = w - 0.01 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-10)
+        train_half = ((xt @ w - yt) ** 2).mean() / 2
+        test_mse = ((xs @ w - ys) ** 2).mean()
+        r2 = 1 - ((xs @ w - ys) ** 2).sum() / ((ys - ys.mean()) ** 2).sum()
+        row = got[t]
+        assert row.train_half_mse == pytest.approx(train_half, rel=1e-9, abs=1e-12)
+        assert row.test_half_mse == pytest.approx(test_mse / 2, rel=1e-9, abs=1e-12)
+        assert row.test_rmse == pytest.approx(math.sqrt(test_mse), rel=1e-9)
+        assert row.test_r2 == pytest.approx(r2, rel=1e-7, abs=1e-9)
