@@ -1,10 +1,13 @@
 """Keep the catalog current while stored pages arrive as a stream.
 
 Each micro-batch parses only its own pages (listing cards, detail descriptions, outside-site texts) and
-appends the small extracted rows to state tables under its batch id. The catalog is then rebuilt from
-the extracted state with the same functions as the batch refresh, so after the last page it equals the
-batch catalog exactly: a detail page arriving after its listing updates the item then, and failed
-fetches never enter the state. Each rebuilt catalog is a new snapshot; older ones are left intact.
+appends the small extracted rows to state tables under its batch id; no HTML is kept. It then finds
+the catalog keys its pages can change: titles listed in the batch, items whose detail page arrived, and
+partners whose outside site arrived. Only those keys are recomputed, from all extracted rows stored for
+them, with the same functions as the batch refresh, and they replace their rows of the previous
+snapshot. After the last page the catalog therefore equals the batch catalog exactly: a detail page
+arriving after its listing updates the item then, and failed fetches never enter the state. Each
+merged catalog is a new snapshot; older ones are left intact.
 """
 
 from __future__ import annotations
@@ -12,12 +15,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedlens.functions.columns import content_key
 from feedlens.plans.catalog import (CATALOG_COLUMNS, CATALOG_SCHEMA, DETAIL_SCHEMA, EXTERNAL_SCHEMA,
                                     assemble_content, body_texts, detail_rows, items_from_cards,
                                     latest_per_url, listing_cards, upsert)
 from feedlens.sources.tables import CATALOG_PAGES
-from feedlens.streaming.runner import latest_snapshot, run_batches, write_snapshot
+from feedlens.streaming.runner import latest_snapshot, read_snapshot, run_batches, snapshots, write_snapshot
 
 
 def _append(df: DataFrame, state_dir: str, kind: str, batch_id: int) -> None:
@@ -41,12 +46,35 @@ def refresh_batch(spark: SparkSession, pages: DataFrame, batch_id: int, state_di
     _append(detail_rows(pages), state_dir, "details", batch_id)
     _append(body_texts(pages), state_dir, "externals", batch_id)
     pages.unpersist()
-    cards = _state(spark, state_dir, "cards", _CARDS)
-    details = latest_per_url(_state(spark, state_dir, "details", DETAIL_SCHEMA),
+
+    def this_batch(kind: str) -> DataFrame:
+        return spark.read.parquet(os.path.join(state_dir, kind, f"batch_id={batch_id}"))
+
+    cards_all = _state(spark, state_dir, "cards", _CARDS)
+    details_all = _state(spark, state_dir, "details", DETAIL_SCHEMA)
+    externals_all = _state(spark, state_dir, "externals", EXTERNAL_SCHEMA)
+    # Uris whose content can change: listed or detailed in this batch, or linking to an outside site
+    # fetched in this batch.
+    site_uris = details_all.join(this_batch("externals").select(F.col("url").alias("site")).distinct(),
+                                 on="site", how="left_semi").select(F.col("url").alias("uri"))
+    touched_uris = (this_batch("cards").select("uri")
+                    .unionByName(this_batch("details").select(F.col("url").alias("uri")))
+                    .unionByName(site_uris).distinct())
+    touched_ids = (cards_all.join(touched_uris, on="uri", how="left_semi")
+                   .select(content_key("title").alias("id")).distinct())
+    cards = cards_all.withColumn("_id", content_key("title")).join(
+        touched_ids.withColumnRenamed("id", "_id"), on="_id", how="left_semi").drop("_id")
+    uris = cards.select(F.col("uri").alias("url")).distinct()
+    details = latest_per_url(details_all.join(uris, on="url", how="left_semi"),
                              ["partners", "offers", "impressions", "coupons", "site"])
-    externals = latest_per_url(_state(spark, state_dir, "externals", EXTERNAL_SCHEMA), ["body"])
-    catalog = upsert(None, assemble_content(items_from_cards(cards), details, externals))
-    write_snapshot(catalog, catalog_root, batch_id)
+    sites = details.select(F.col("site").alias("url")).where(F.col("url").isNotNull()).distinct()
+    externals = latest_per_url(externals_all.join(sites, on="url", how="left_semi"), ["body"])
+    fresh = upsert(None, assemble_content(items_from_cards(cards), details, externals))
+    previous = snapshots(catalog_root, before=batch_id)
+    if previous:
+        kept = read_snapshot(spark, catalog_root, previous[-1], CATALOG_SCHEMA).join(touched_ids, on="id", how="left_anti")
+        fresh = kept.unionByName(fresh.select(*CATALOG_SCHEMA.fieldNames()))
+    write_snapshot(fresh, catalog_root, batch_id)
 
 
 def run_catalog_stream(spark: SparkSession, source_dir: str, state_dir: str, catalog_root: str,
