@@ -76,46 +76,57 @@ def comment_histograms(spark: SparkSession, data_dir: str, bins: int = HISTOGRAM
     return histogram(_measures_long(posts(spark, data_dir)), ["column_name"], "value", bins)
 
 
+def _per_column(stats: DataFrame, key: str, *values: str) -> dict[str, tuple]:
+    """Collect a small per-column statistics table (one row per measure) to the driver."""
+    return {r[key]: tuple(r[v] for v in values) for r in stats.collect()}
+
+
 def impute_by_role(df: DataFrame) -> DataFrame:
     """Quantitative gaps get the exact median of the column's present values, categorical gaps 0,
-    binary gaps 0.5. The medians are one aggregation, joined back as a single broadcast row."""
-    medians = exact_quantiles(melt(df, ["post_id"], QUANTITATIVE, "c", "v"), ["c"], "v", (0.5,), ("m",))
-    wide = medians.groupBy().pivot("c", list(QUANTITATIVE)).agg(F.first("m"))
-    wide = wide.select(*[F.col(c).alias(f"_m_{c}") for c in QUANTITATIVE])
-    filled = df.crossJoin(F.broadcast(wide))
+    binary gaps 0.5. The medians (one number per column) are computed in one job and applied as
+    literals, so the fill is a narrow projection that later steps do not recompute."""
+    medians = _per_column(exact_quantiles(melt(df, ["post_id"], QUANTITATIVE, "c", "v"), ["c"], "v", (0.5,), ("m",)),
+                          "c", "m")
     cols = []
     for c in COMMENT_MEASURES:
         if c in QUANTITATIVE:
-            cols.append(F.coalesce(F.col(c), F.col(f"_m_{c}")).alias(c))
+            fill = medians.get(c, (None,))[0]
+            cols.append((F.coalesce(F.col(c), F.lit(fill)) if fill is not None else F.col(c)).alias(c))
         elif c in CATEGORICAL:
             cols.append(F.coalesce(F.col(c), F.lit(0.0)).alias(c))
         else:
             cols.append(F.coalesce(F.col(c), F.lit(0.5)).alias(c))
-    return filled.select("post_id", *cols)
+    return df.select("post_id", *cols)
 
 
 def clip_and_scale(df: DataFrame, k: float = CLIP_K) -> DataFrame:
     """Clamp quantitative columns to [q1 - k iqr, q3 + k iqr] (exact quartiles), then scale to [0, 1] by the
-    minimum and maximum after clamping (a constant column becomes 0). Other columns pass unchanged."""
-    q = exact_quantiles(melt(df, ["post_id"], QUANTITATIVE, "c", "v"), ["c"], "v", (0.25, 0.75), ("q1", "q3"))
-    fences = q.select("c", (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("lo"),
-                      (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("hi"))
-    wide = fences.groupBy().pivot("c", list(QUANTITATIVE)).agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
-    clamped = df.crossJoin(F.broadcast(wide))
-    clamped = clamped.select("post_id", *[
-        (F.least(F.greatest(F.col(c), F.col(f"{c}_lo")), F.col(f"{c}_hi")) if c in QUANTITATIVE else F.col(c)).alias(c)
-        for c in COMMENT_MEASURES])
-    bounds = clamped.agg(*[F.min(c).alias(f"{c}_mn") for c in QUANTITATIVE],
-                         *[F.max(c).alias(f"{c}_mx") for c in QUANTITATIVE])
-    scaled = clamped.crossJoin(F.broadcast(bounds))
+    minimum and maximum after clamping (a constant column becomes 0). Other columns pass unchanged.
+    The fences and the bounds are two small jobs whose results are applied as literals."""
+    q = _per_column(exact_quantiles(melt(df, ["post_id"], QUANTITATIVE, "c", "v"), ["c"], "v", (0.25, 0.75),
+                                    ("q1", "q3")), "c", "q1", "q3")
+
+    def clamp(c: str):
+        q1, q3 = q.get(c, (None, None))
+        if q1 is None:
+            return F.col(c)
+        iqr = q3 - q1
+        return F.least(F.greatest(F.col(c), F.lit(q1 - k * iqr)), F.lit(q3 + k * iqr))
+
+    clamped = df.select("post_id", *[(clamp(c) if c in QUANTITATIVE else F.col(c)).alias(c) for c in COMMENT_MEASURES])
+    row = clamped.agg(*[F.min(c).alias(f"{c}_mn") for c in QUANTITATIVE],
+                      *[F.max(c).alias(f"{c}_mx") for c in QUANTITATIVE]).first()
     out = []
     for c in COMMENT_MEASURES:
         if c in QUANTITATIVE:
-            mn, mx = F.col(f"{c}_mn"), F.col(f"{c}_mx")
-            out.append(F.when(mx == mn, F.lit(0.0)).otherwise((F.col(c) - mn) / (mx - mn)).alias(c))
+            mn, mx = row[f"{c}_mn"], row[f"{c}_mx"]
+            if mn is None or mx == mn:
+                out.append(F.when(F.col(c).isNotNull(), F.lit(0.0)).alias(c))
+            else:
+                out.append(((F.col(c) - F.lit(mn)) / F.lit(mx - mn)).alias(c))
         else:
             out.append(F.col(c))
-    return scaled.select("post_id", *out)
+    return clamped.select("post_id", *out)
 
 
 def comment_impute_by_role(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,20 +131,30 @@ def click_counts(log: DataFrame, k: int = MAX_POSITION) -> DataFrame:
         "link_pos", F.coalesce("searches", F.lit(0)).cast("long").alias("searches"))
 
 
-def quality(log: DataFrame, by: list[Column] | None = None, k: int = MAX_POSITION) -> DataFrame:
-    """Search count, cumulative CTR@1..k and average clicked position, rounded half up to 4 places
-    from exact counts, per group."""
+def quality_counts(log: DataFrame, by: list[Column] | None = None, k: int = MAX_POSITION) -> DataFrame:
+    """The additive counts behind the quality metrics, per group: searches_count, clicks at positions
+    1..i for each i (_c1.._ck), the sum of clicked positions (_s) and the clicked searches (_k)."""
     pos = F.col("link_pos")
     aggs = [F.count(F.lit(1)).alias("searches_count")]
     aggs += [F.count_if(pos.between(1, i)).alias(f"_c{i}") for i in range(1, k + 1)]
     aggs += [F.coalesce(F.sum(F.when(pos >= 1, pos)), F.lit(0)).cast("long").alias("_s"),
              F.count_if(pos >= 1).alias("_k")]
     grouped = log.groupBy(*by) if by else log
-    out = grouped.agg(*aggs)
-    keys = [c for c in out.columns if not c.startswith("_") and c != "searches_count"]
-    return out.select(*keys, "searches_count",
-                      F.array(*[ratio_half_up(f"_c{i}", "searches_count") for i in range(1, k + 1)]).alias("ctr_at"),
-                      ratio_half_up("_s", "_k").alias("ahc"))
+    return grouped.agg(*aggs)
+
+
+def quality_from_counts(counts: DataFrame, k: int = MAX_POSITION) -> DataFrame:
+    """Cumulative CTR@1..k and average clicked position, rounded half up to 4 places from the counts."""
+    keys = [c for c in counts.columns if not c.startswith("_") and c != "searches_count"]
+    return counts.select(*keys, "searches_count",
+                         F.array(*[ratio_half_up(f"_c{i}", "searches_count") for i in range(1, k + 1)]).alias("ctr_at"),
+                         ratio_half_up("_s", "_k").alias("ahc"))
+
+
+def quality(log: DataFrame, by: list[Column] | None = None, k: int = MAX_POSITION) -> DataFrame:
+    """Search count, cumulative CTR@1..k and average clicked position, rounded half up to 4 places
+    from exact counts, per group."""
+    return quality_from_counts(quality_counts(log, by, k), k)
 
 
 def utc_date(ts: str | Column) -> Column:

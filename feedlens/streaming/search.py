@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.plans.search import LOG_COLUMNS, merge_edits, quality, rejection_reason
+from feedlens.plans.search import LOG_COLUMNS, merge_edits, quality_counts, quality_from_counts, rejection_reason
 from feedlens.sources.tables import SEARCH_EDITS, SEARCH_REQUESTS
 from feedlens.streaming.runner import latest_snapshot, read_snapshot, run_batches, snapshots, write_snapshot
 
@@ -58,15 +58,38 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir:
     valid = records.withColumn("reason", rejection_reason()).filter(F.col("reason").isNull()).select(*LOG_COLUMNS)
     fresh = merge_edits(valid, edits)
     previous = snapshots(log_root, before=batch_id)
+    replaced = None
     if previous:
-        kept = read_snapshot(spark, log_root, previous[-1]).join(touched, "search_id", "left_anti")
-        log = kept.unionByName(fresh)
+        prev_log = read_snapshot(spark, log_root, previous[-1])
+        replaced = prev_log.join(touched, "search_id", "left_semi")
+        log = prev_log.join(touched, "search_id", "left_anti").unionByName(fresh)
     else:
         log = fresh
     write_snapshot(log, log_root, batch_id)
-    batch.unpersist()
     if metrics_root is not None:
-        write_snapshot(quality(read_snapshot(spark, log_root, batch_id)), metrics_root, batch_id)
+        update_metrics(spark, metrics_root, batch_id, replaced,
+                       read_snapshot(spark, log_root, batch_id).join(touched, "search_id", "left_semi"))
+    batch.unpersist()
+
+
+def update_metrics(spark: SparkSession, metrics_root: str, batch_id: int, replaced: DataFrame | None,
+                   fresh: DataFrame) -> None:
+    """The metric counts are sums over records, so each batch subtracts the counts of the records it
+    replaced and adds those of their new versions: the update costs the batch, not the whole log."""
+    new = quality_counts(fresh)
+    cols = new.columns
+    parts = [new]
+    if replaced is not None:
+        old = quality_counts(replaced)
+        parts.append(old.select(*[(-F.col(c)).alias(c) for c in cols]))
+    previous = snapshots(metrics_root, before=batch_id)
+    if previous:
+        parts.append(read_snapshot(spark, metrics_root, previous[-1]).select(*cols))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total.unionByName(p)
+    total = total.agg(*[F.sum(c).cast("long").alias(c) for c in cols])
+    write_snapshot(total, metrics_root, batch_id)
 
 
 def run_search_stream(spark: SparkSession, records_dir: str, edits_dir: str, state_dir: str, log_root: str,
@@ -83,4 +106,5 @@ def current_log(spark: SparkSession, log_root: str) -> DataFrame:
 
 
 def current_metrics(spark: SparkSession, metrics_root: str) -> DataFrame:
-    return latest_snapshot(spark, metrics_root)
+    """Search count, cumulative click-through rates and average clicked position of the current log."""
+    return quality_from_counts(latest_snapshot(spark, metrics_root))
