@@ -120,3 +120,19 @@ def test_merge_edits_order_and_fields(spark):
     assert len(s1.results) == 2
     s3 = merged["s3"]
     assert (s3.query, s3.link_pos, s3.updated_at, s3.results) == ("fish", 0, None, [])
+
+
+def test_catalog_stream_restart_equals_batch(spark):
+    import tempfile
+    from feedlens.streaming import catalog as catalog_stream
+    src = tempfile.mkdtemp(prefix="pages-")
+    # Pages arrive in fetch order; the detail of the first partner and the outside site come later.
+    order = sorted(PAGES, key=lambda p: (p[4], p[0]))
+    for part in (order[:4], order[4:8], order[8:]):
+        spark.createDataFrame(part, CATALOG_PAGES).coalesce(1).write.mode("append").parquet(src)
+    state, root, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("cstate-", "croot-", "cckpt-"))
+    catalog_stream.run_catalog_stream(spark, src, state, root, ckpt, stop_after_batches=1)
+    catalog_stream.run_catalog_stream(spark, src, state, root, ckpt)
+    got = catalog_stream.current_catalog(spark, root)
+    expected = catalog.upsert(None, catalog.extract_catalog_items(pages(spark))).select(*catalog.CATALOG_COLUMNS)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))

@@ -169,3 +169,37 @@ def test_online_regression_restart_equals_uninterrupted(spark):
     w, steps, n = messages.update_weights(one, np.zeros(18))
     first = {r.slot: r.weight for r in messages.weight_log(spark, log_a).filter(F.col("batch_id") == 0).collect()}
     assert n == 40 and np.allclose([first[i] for i in range(18)], w)
+
+
+def test_search_stream_restart_equals_batch(spark):
+    from feedlens.plans.search import merge_edits, quality, rejection_reason, LOG_COLUMNS
+    from feedlens.sources.tables import SEARCH_EDITS, SEARCH_REQUESTS
+    from feedlens.streaming import search as search_stream
+    t = dt.datetime(2026, 2, 1)
+    res = [("A", "https://a.example/1"), ("B", "https://a.example/2"), ("C", "https://a.example/3")]
+    # Made-up search records and edits for the test; an edit arrives before its record, one record is
+    # invalid, one is deleted, and a late-arriving edit was sent earlier than one already applied.
+    records = [[("s1", t, "cats", res, 0), ("s2", t, None, res, 0)],
+               [("s3", t, "fish", [], 0), ("s4", t, "dogs", res, 0)],
+               [("s5", t, "birds", res, 0)]]
+    edits = [[(1, "s5", "update", t + dt.timedelta(minutes=5), None, None, "2"),
+              (2, "s1", "update", t + dt.timedelta(minutes=9), None, None, "3")],
+             [(3, "s4", "delete", t + dt.timedelta(minutes=1), None, None, None),
+              (4, "s1", "update", t + dt.timedelta(minutes=2), "kittens", None, "1")],
+             [(5, "s3", "update", t + dt.timedelta(minutes=3), None, None, " 1 ")]]
+    rec_dir, edit_dir = tempfile.mkdtemp(prefix="rec-"), tempfile.mkdtemp(prefix="edit-")
+    for part in records:
+        spark.createDataFrame(part, SEARCH_REQUESTS).coalesce(1).write.mode("append").parquet(rec_dir)
+    for part in edits:
+        spark.createDataFrame(part, SEARCH_EDITS).coalesce(1).write.mode("append").parquet(edit_dir)
+    state, logs, metrics, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("st-", "log-", "met-", "ck-"))
+    search_stream.run_search_stream(spark, rec_dir, edit_dir, state, logs, ckpt, metrics, stop_after_batches=1)
+    search_stream.run_search_stream(spark, rec_dir, edit_dir, state, logs, ckpt, metrics)
+    all_records = spark.read.parquet(rec_dir)
+    valid = all_records.withColumn("reason", rejection_reason()).filter("reason is null").select(*LOG_COLUMNS)
+    expected = merge_edits(valid, spark.read.parquet(edit_dir))
+    got = search_stream.current_log(spark, logs)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.select(*got.columns).collect()), key=repr)
+    by_id = {r.search_id: r for r in got.collect()}
+    assert set(by_id) == {"s1", "s3", "s5"} and by_id["s1"].link_pos == 3 and by_id["s1"].query == "kittens"
+    assert tuple(search_stream.current_metrics(spark, metrics).first()) == tuple(quality(expected).first())
