@@ -94,7 +94,7 @@ def undersample(df: DataFrame, id_col: str, label_col: str, seed: int = 1234,
                 mode: str = "total", class_counts: DataFrame | None = None) -> DataFrame:
     """Keep every row of label 1.0 and each row of label 0.0 when seeded_uniform(seed, id) < rate.
 
-    mode "total": rate = positives / all rows (the thinning the churn study used; classes stay
+    mode "total": rate = positives / all rows (the default churn thinning; classes stay
     unbalanced). mode "balanced": rate = positives / negatives, capped at 1.
     The class counts are one aggregated row, joined back by broadcast; `class_counts` may supply that
     row (columns _p, _q, _n) from a smaller table, so that `df` is scanned once.
