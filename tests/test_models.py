@@ -180,3 +180,22 @@ def test_adam_history_matches_direct_loop_on_posts(spark):
         assert row.test_half_mse == pytest.approx(test_mse / 2, rel=1e-9, abs=1e-12)
         assert row.test_rmse == pytest.approx(math.sqrt(test_mse), rel=1e-9)
         assert row.test_r2 == pytest.approx(r2, rel=1e-7, abs=1e-9)
+
+
+def test_feature_pipeline_matches_encoders_and_reloads(spark, tmp_path):
+    import os
+    from pyspark.ml import PipelineModel
+    from feedlens.operators.stages import feature_pipeline
+    from feedlens.plans import churn
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = churn.split_with_features(spark, data_dir)
+    train = rows.filter("split = 'train'")
+    model = feature_pipeline(churn.CATEGORICAL, churn.QUANTITATIVE).fit(train)
+    got = {r.impression_id: r.features for r in model.transform(rows).select("impression_id", "features").collect()}
+    enc = churn.ChurnEncoders.fit(train)
+    expected = {r.impression_id: r.f for r in rows.select("impression_id", enc.one_hot_features().alias("f")).collect()}
+    assert got == expected
+    path = str(tmp_path / "pipeline")
+    model.write().overwrite().save(path)
+    again = {r.impression_id: r.features for r in PipelineModel.load(path).transform(rows).select("impression_id", "features").collect()}
+    assert again == got
