@@ -19,21 +19,30 @@ def melt(df: DataFrame, id_cols: Sequence[str], value_cols: Sequence[str], name_
 
 
 def exact_quantiles(long_df: DataFrame, group: Sequence[str], value_col: str, probs: Sequence[float],
-                    names: Sequence[str] | None = None) -> DataFrame:
+                    names: Sequence[str] | None = None, ranges: int = 256) -> DataFrame:
     """Exact quantiles per group with linear interpolation at position p * (n - 1) of the sorted values.
 
-    Nulls are ignored. Values are first reduced to (value, count) pairs with a partial aggregation,
-    then a running count over the sorted distinct values locates each position; the sort spills to
-    disk instead of holding a group's values in memory.
+    Nulls are ignored. Values are reduced to (value, count) pairs with a partial aggregation. Each
+    group's distinct values are then cut into up to `ranges` value ranges at approximate quantiles
+    (which only balance the work; they do not affect the result); every (group, range) runs its own
+    running count, offset by the counts of the ranges below it, so no task sorts a whole group.
     """
     names = list(names or [f"q{int(round(p * 100))}" for p in probs])
     group = list(group)
-    vc = (long_df.filter(F.col(value_col).isNotNull())
+    v = F.col(value_col)
+    vc = (long_df.filter(v.isNotNull())
           .groupBy(*group, value_col).agg(F.count(F.lit(1)).alias("_c")))
-    w_run = Window.partitionBy(*group).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(*group)
-    ranked = (vc.withColumn("_end", F.sum("_c").over(w_run))
-              .withColumn("_n", F.sum("_c").over(w_all))
+    fractions = [i / ranges for i in range(1, ranges)]
+    edges = vc.groupBy(*group).agg(F.percentile_approx(value_col, fractions, 10000).alias("_edges"))
+    ranged = (vc.join(edges, on=group) if group else vc.crossJoin(edges))
+    ranged = ranged.withColumn("_r", F.size(F.filter("_edges", lambda e: e < v))).drop("_edges")
+    per_range = ranged.groupBy(*group, "_r").agg(F.sum("_c").alias("_rn"))
+    w_below = Window.partitionBy(*group).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = (per_range.withColumn("_off", F.coalesce(F.sum("_rn").over(w_below), F.lit(0)))
+                 .withColumn("_n", F.sum("_rn").over(Window.partitionBy(*group))))
+    w_run = Window.partitionBy(*group, "_r").orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (ranged.join(per_range, on=group + ["_r"])
+              .withColumn("_end", F.col("_off") + F.sum("_c").over(w_run))
               .withColumn("_start", F.col("_end") - F.col("_c")))
 
     def inside(k: Column) -> Column:
@@ -43,8 +52,8 @@ def exact_quantiles(long_df: DataFrame, group: Sequence[str], value_col: str, pr
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("_n") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
-        aggs.append(F.max(F.when(inside(lo), F.col(value_col))).alias(f"_lo{i}"))
-        aggs.append(F.max(F.when(inside(hi), F.col(value_col))).alias(f"_hi{i}"))
+        aggs.append(F.max(F.when(inside(lo), v)).alias(f"_lo{i}"))
+        aggs.append(F.max(F.when(inside(hi), v)).alias(f"_hi{i}"))
         aggs.append(F.first(pos - lo).alias(f"_f{i}"))
     out = ranked.groupBy(*group).agg(*aggs)
     cols = [F.col(g) for g in group]

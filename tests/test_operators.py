@@ -220,3 +220,17 @@ def test_role_projection_and_transforms(spark):
     assert out.columns == ["id", "q", "c", "b", "y"]
     doubled = transform_columns(out, ["q", "y"], lambda x: x * 2).first()
     assert (doubled.q, doubled.c, doubled.y) == (4.0, 3.0, 18.0)
+
+
+def test_exact_quantiles_across_many_ranges(spark):
+    import random
+    rnd = random.Random(11)
+    values = [round(rnd.gauss(0, 10), 1) for _ in range(3000)] + [5.0] * 400
+    df = spark.createDataFrame([("g", x) for x in values] + [("h", 1.0)], "g string, v double")
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", (0.1, 0.5, 0.9), ranges=32).collect()}
+    srt = sorted(values)
+    for p, name in ((0.1, "q10"), (0.5, "q50"), (0.9, "q90")):
+        pos = p * (len(srt) - 1)
+        lo, hi = math.floor(pos), math.ceil(pos)
+        assert getattr(got["g"], name) == pytest.approx(srt[lo] + (srt[hi] - srt[lo]) * (pos - lo))
+    assert got["h"].q50 == 1.0
