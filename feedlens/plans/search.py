@@ -164,18 +164,22 @@ def utc_date(ts: str | Column) -> Column:
 
 
 def click_position_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches per clicked position 0..5 of the merged log, zero-filled; 0 means no click."""
     return click_counts(merged_log(spark, data_dir))
 
 
 def search_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search count, cumulative click-through at positions 1..5 and average clicked position of the merged log."""
     return quality(merged_log(spark, data_dir))
 
 
 def search_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click-quality metrics per UTC day of the search."""
     return quality(merged_log(spark, data_dir), by=[utc_date("received_at").alias("day")])
 
 
 def search_quality_by_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click-quality metrics per normalised query text (case and spacing ignored)."""
     return quality(merged_log(spark, data_dir), by=[normalize_query("query").alias("query_norm")])
 
 
