@@ -79,3 +79,20 @@ def test_churn_encoding_matches_pandas(spark, small):
     expected = np.hstack(blocks)
     for i, key in enumerate(pdf.impression_id):
         assert np.allclose(encoded[key], expected[i], rtol=1e-9, atol=1e-12)
+
+
+def test_age_quartiles_rank_error(spark, mid):
+    from feedlens.plans import feed
+    got = {r.user_gender: r for r in feed.age_quartiles_by_gender(spark, mid).collect()}
+    rows = feed.distinct_impressions(feed.impressions(spark, mid), "user_gender", "user_age").toPandas()
+    rows = rows[rows.user_gender.notna()]
+    for gender, part in rows.groupby("user_gender"):
+        ages = np.sort(part.user_age.dropna().to_numpy())
+        ages = ages[~np.isnan(ages)]
+        r = got[int(gender)]
+        assert r.n_ages == len(ages)
+        for p, value in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            assert value in set(ages)
+            target = math.ceil(p * len(ages))
+            ranks = np.nonzero(ages == value)[0] + 1
+            assert min(abs(ranks - target)) <= 0.01 * len(ages)
