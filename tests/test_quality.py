@@ -96,3 +96,20 @@ def test_age_quartiles_rank_error(spark, mid):
             target = math.ceil(p * len(ages))
             ranks = np.nonzero(ages == value)[0] + 1
             assert min(abs(ranks - target)) <= 0.01 * len(ages)
+
+
+def test_churn_feature_chi_square_matches_pandas(spark, small):
+    from feedlens.operators.features import category_text
+    got = {r.feature: r for r in churn.churn_feature_chi_square(spark, small).collect()}
+    rows = churn.labelled_impressions(spark, small, *churn.CATEGORICAL)
+    dtypes = dict(rows.dtypes)
+    pdf = rows.select("is_churn", *[category_text(c, dtypes[c]).alias(c) for c in churn.CATEGORICAL]).toPandas()
+    for c in churn.CATEGORICAL:
+        table = pd.crosstab(pdf[c].fillna("<null>"), pdf["is_churn"])
+        observed = table.to_numpy(dtype=float)
+        expected = observed.sum(axis=1, keepdims=True) * observed.sum(axis=0, keepdims=True) / observed.sum()
+        dof = (observed.shape[0] - 1) * (observed.shape[1] - 1)
+        stat = float(((observed - expected) ** 2 / expected).sum()) if dof > 0 else 0.0
+        assert got[c].dof == dof
+        assert got[c].statistic == pytest.approx(stat, rel=1e-9, abs=1e-9)
+        assert 0.0 <= got[c].p_value <= 1.0
