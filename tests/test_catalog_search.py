@@ -136,3 +136,61 @@ def test_catalog_stream_restart_equals_batch(spark):
     got = catalog_stream.current_catalog(spark, root)
     expected = catalog.upsert(None, catalog.extract_catalog_items(pages(spark))).select(*catalog.CATALOG_COLUMNS)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_catalog_content_matches_python_on_stored_pages(spark):
+    import os
+    import re
+    import pyarrow.parquet as pq
+    from feedlens.functions import html as H
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    pdf = pq.read_table(os.path.join(data_dir, "catalog_pages.parquet")).to_pandas()
+    good = pdf[(pdf.http_status == 200) & pdf.html.notna()]
+
+    def flat(text):
+        return re.sub(r"\n+", " ", text).strip()
+
+    items = {}
+    for r in good[good.kind == "listing"].itertuples():
+        for title, href in catalog._cards(r.section, H.parse(r.html)):
+            if href is not None:
+                key = (r.section, title, href)
+                items[key] = max(items.get(key, r.fetched_at), r.fetched_at)
+
+    def latest(kind):
+        out = {}
+        for r in good[good.kind == kind].itertuples():
+            if r.url not in out or (r.fetched_at, r.page_id) > (out[r.url].fetched_at, out[r.url].page_id):
+                out[r.url] = r
+        return out
+
+    details, externals = latest("detail"), latest("external")
+    cls = {"partners": "partner-description", "offers": "offer-description", "impressions": "event-description"}
+    expected = {}
+    for (section, title, uri), listed in items.items():
+        d = details.get(uri)
+        desc, site = None, None
+        if d is not None:
+            root = H.parse(d.html)
+            if section == "coupons":
+                info = root.find("div", "coupon-info")
+                rich = info.find("div", "rich-text") if info is not None else None
+                desc = rich.text() if rich is not None else None
+            else:
+                div = root.find("div", cls[section])
+                desc = div.text() if div is not None else None
+            link = root.find("a", "partner-site")
+            site = link.attrs.get("href") if link is not None else None
+        if desc is not None:
+            content = f"{title} {flat(desc)}" if section in ("offers", "impressions") else flat(desc)
+        elif section == "partners" and site is not None:
+            ext = externals.get(site)
+            body = H.parse(ext.html).find("body") if ext is not None else None
+            content = flat((body or H.parse(ext.html)).text()) if ext is not None else ""
+        else:
+            content = title
+        loaded = d.fetched_at if d is not None else listed
+        expected[(section, title, uri)] = (content, loaded.tz_convert("UTC").tz_localize(None).to_pydatetime())
+    got = {(r.section, r.title, r.uri): (r.content, r.loaded_at)
+           for r in catalog.catalog_content_extraction(spark, data_dir).collect()}
+    assert got == expected
