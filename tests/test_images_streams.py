@@ -203,3 +203,32 @@ def test_search_stream_restart_equals_batch(spark):
     by_id = {r.search_id: r for r in got.collect()}
     assert set(by_id) == {"s1", "s3", "s5"} and by_id["s1"].link_pos == 3 and by_id["s1"].query == "kittens"
     assert tuple(search_stream.current_metrics(spark, metrics).first()) == tuple(quality(expected).first())
+
+
+def test_message_parse_matches_python_json(spark):
+    import json
+    import pyarrow.parquet as pq
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    pdf = pq.read_table(os.path.join(data_dir, "feed_messages.parquet")).to_pandas()
+    fields = [name for name, _ in messages.MESSAGE_FIELDS]
+
+    def text(v):
+        if v is None:
+            return None
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+
+    expected = {}
+    for r in pdf.itertuples():
+        try:
+            obj = json.loads(r.payload, parse_float=lambda s: s, parse_int=lambda s: s) if r.payload else None
+        except ValueError:
+            obj = None
+        if isinstance(obj, dict):
+            expected[r.message_id] = tuple(text(obj.get(f)) if not isinstance(obj.get(f), str) or f not in obj
+                                           else obj[f] for f in fields)
+    got = {r.message_id: tuple(r[c] for _, c in messages.MESSAGE_FIELDS)
+           for r in messages.stream_message_parse_batch(spark, data_dir).collect()}
+    assert set(got) == set(expected)
+    assert got == expected
