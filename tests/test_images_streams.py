@@ -232,3 +232,60 @@ def test_message_parse_matches_python_json(spark):
            for r in messages.stream_message_parse_batch(spark, data_dir).collect()}
     assert set(got) == set(expected)
     assert got == expected
+
+
+def test_message_export_encoding_and_batch_rule_match_python(spark):
+    import json
+    import math
+    import re
+    import pyarrow.parquet as pq
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    # Export: payloads parse back to the impression values, NaN and null as JSON null.
+    imps = pq.read_table(os.path.join(data_dir, "impressions.parquet")).to_pandas().drop_duplicates("impression_id")
+    exported = {int(r.msg_key): json.loads(r.payload) for r in messages.stream_message_export(spark, data_dir).collect()}
+    assert set(exported) == set(imps.impression_id)
+    for row in imps.sample(300, random_state=1).itertuples():
+        got = exported[row.impression_id]
+        assert set(got) == {name for name, _ in messages.MESSAGE_FIELDS}
+        for name, col in messages.MESSAGE_FIELDS:
+            v = getattr(row, col)
+            if v is None or (isinstance(v, float) and math.isnan(v)):
+                assert got[name] is None
+            else:
+                assert got[name] == v
+    # Encoding: fixed vocabularies matched exactly, numbers read from trimmed text.
+    parsed = messages.stream_message_parse_batch(spark, data_dir)
+    rows = parsed.collect()
+    enc = {r.message_id: r for r in messages.encode_features(parsed).collect()}
+    number = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$")
+
+    def scaled(text, lo, hi):
+        t = text.strip(" ") if text is not None else None
+        return (float(t) - lo) / (hi - lo) if t is not None and number.match(t) else 0.5
+
+    def hot(value, vocab):
+        return [1.0 if value not in vocab else 0.0] + [1.0 if value == v else 0.0 for v in vocab]
+
+    xs, ys = [], []
+    for r in rows:
+        f = (hot(r.client_type, messages.CLIENT_TYPES) + hot(r.object_type, messages.OBJECT_TYPES)
+             + hot(r.resource_type, messages.RESOURCE_TYPES)
+             + [scaled(getattr(r, c), lo, hi) for c, lo, hi in messages.BOUNDS])
+        label = scaled(r.num_photos, *messages.LABEL_BOUNDS[1:])
+        assert enc[r.message_id].features == pytest.approx(f) and enc[r.message_id].label == pytest.approx(label)
+        xs.append(f)
+        ys.append(label)
+    # One-batch regression: the decayed descent run directly on the rows.
+    x, y = np.array(xs), np.array(ys)
+    w = np.zeros(18)
+    steps = 0
+    for t in range(1, 51):
+        new = w - (0.1 / math.sqrt(t)) * (x.T @ (x @ w - y)) / len(y)
+        steps = t
+        done = t > 1 and np.linalg.norm(new - w) < 0.001 * max(np.linalg.norm(new), 1.0)
+        w = new
+        if done:
+            break
+    got = {r.slot: r for r in messages.message_batch_regression(spark, data_dir).collect()}
+    assert [got[i].weight for i in range(18)] == pytest.approx(list(w), rel=1e-9, abs=1e-12)
+    assert {r.steps for r in got.values()} == {steps}
