@@ -289,3 +289,32 @@ def test_message_export_encoding_and_batch_rule_match_python(spark):
     got = {r.slot: r for r in messages.message_batch_regression(spark, data_dir).collect()}
     assert [got[i].weight for i in range(18)] == pytest.approx(list(w), rel=1e-9, abs=1e-12)
     assert {r.steps for r in got.values()} == {steps}
+
+
+def test_png_decoder_agrees_with_spark_image_source(spark):
+    import pyarrow.parquet as pq
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    files = pq.read_table(os.path.join(data_dir, "image_files.parquet")).to_pandas()
+    folder = tempfile.mkdtemp(prefix="images-")
+    names = {}
+    for i, (path, content) in enumerate(zip(files.path, files.content)):
+        name = f"img{i:04d}.png"
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(content)
+        names[name] = content
+    spark_images = spark.read.format("image").option("dropInvalid", True).load(folder).select(
+        "image.origin", "image.height", "image.width", "image.nChannels", "image.data").collect()
+    theirs = {}
+    for r in spark_images:
+        arr = np.frombuffer(r.data, dtype=np.uint8).reshape(r.height, r.width, r.nChannels)
+        rgb = np.repeat(arr, 3, axis=2) if r.nChannels == 1 else arr[..., 2::-1] if r.nChannels >= 3 else arr
+        theirs[os.path.basename(r.origin)] = rgb[..., :3]
+    ours = {}
+    for name, content in names.items():
+        try:
+            ours[name] = png.to_rgb(png.decode_png(content))
+        except png.NotDecodable:
+            pass
+    assert set(ours) == set(theirs)
+    for name in ours:
+        assert np.array_equal(ours[name], theirs[name]), name
