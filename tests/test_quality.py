@@ -113,3 +113,23 @@ def test_churn_feature_chi_square_matches_pandas(spark, small):
         assert got[c].dof == dof
         assert got[c].statistic == pytest.approx(stat, rel=1e-9, abs=1e-9)
         assert 0.0 <= got[c].p_value <= 1.0
+
+
+def test_tree_shap_reproduces_spark_margins(spark, small):
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.sql import functions as F
+    from feedlens.operators.explain import load_ensemble, tree_shap_rows
+    from feedlens.session import fresh_dir
+    model_dir = fresh_dir(spark, "shap-check")
+    churn.train_churn_model(spark, small, "boosted", model_dir)
+    _, model, enc = churn.load_churn_model(spark, model_dir)
+    rows = spark.read.parquet(os.path.join(model_dir, "rows")).limit(60)
+    feats = rows.select("impression_id", enc.index_features().alias("features"))
+    raw = {r.impression_id: r.m for r in model.transform(feats.withColumn("features", array_to_vector("features")))
+           .select("impression_id", vector_to_array("rawPrediction")[1].alias("m")).collect()}
+    trees = load_ensemble(spark, os.path.join(model_dir, "model"))
+    out = tree_shap_rows(spark, trees, feats, "impression_id", "features", len(churn.FEATURE_NAMES)).collect()
+    assert len(out) == 60
+    for r in out:
+        assert r.margin == pytest.approx(raw[r.impression_id], abs=1e-9)
+        assert r.base + sum(r.contributions) == pytest.approx(r.margin, abs=1e-9)
