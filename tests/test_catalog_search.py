@@ -194,3 +194,20 @@ def test_catalog_content_matches_python_on_stored_pages(spark):
     got = {(r.section, r.title, r.uri): (r.content, r.loaded_at)
            for r in catalog.catalog_content_extraction(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_card_links_match_markup_counts(spark):
+    import html as htmllib
+    import os
+    import re
+    import pyarrow.parquet as pq
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    pdf = pq.read_table(os.path.join(data_dir, "catalog_pages.parquet")).to_pandas()
+    listings = pdf[(pdf.kind == "listing") & (pdf.http_status == 200) & pdf.html.notna()]
+    anchor = {"partners": "partner-link", "offers": "offer-card", "impressions": "gift-card", "coupons": "coupon-card"}
+    expected = set()
+    for r in listings.itertuples():
+        hrefs = re.findall(rf'<a class="{anchor[r.section]}" href="([^"]*)"', r.html)
+        expected |= {(r.page_id, htmllib.unescape(h)) for h in hrefs}
+    got = {(r.page_id, r.uri) for r in catalog.catalog_link_extraction(spark, data_dir).collect()}
+    assert got == expected and got
