@@ -211,3 +211,36 @@ def test_card_links_match_markup_counts(spark):
         expected |= {(r.page_id, htmllib.unescape(h)) for h in hrefs}
     got = {(r.page_id, r.uri) for r in catalog.catalog_link_extraction(spark, data_dir).collect()}
     assert got == expected and got
+
+
+def test_card_titles_match_markup(spark):
+    import html as htmllib
+    import os
+    import re
+    import pyarrow.parquet as pq
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    pdf = pq.read_table(os.path.join(data_dir, "catalog_pages.parquet")).to_pandas()
+    listings = pdf[(pdf.kind == "listing") & (pdf.http_status == 200) & pdf.html.notna()]
+
+    def text(fragment):
+        return htmllib.unescape(re.sub(r"<[^>]*>", "", fragment))
+
+    def lines(fragment):
+        return " - ".join(x.strip() for x in text(fragment).split("\n") if x.strip())
+
+    expected = set()
+    for r in listings.itertuples():
+        h = r.html
+        if r.section == "partners":
+            cards = [(text(t), u) for u, t in re.findall(
+                r'<a class="partner-link" href="([^"]*)"><span class="partner-title">(.*?)</span>', h, re.S)]
+        elif r.section == "offers":
+            cards = [(f"{htmllib.unescape(t)} - {htmllib.unescape(s)}", u) for t, s, u in re.findall(
+                r'<div class="offer-frame" title="([^"]*)" subtitle="([^"]*)"></div><a class="offer-card" href="([^"]*)"', h)]
+        else:
+            cls = "gift-card" if r.section == "impressions" else "coupon-card"
+            suffix = " бонусов" if r.section == "coupons" else ""
+            cards = [(lines(body) + suffix, u) for u, body in re.findall(rf'<a class="{cls}" href="([^"]*)">(.*?)</a>', h, re.S)]
+        expected |= {(r.page_id, pos, title, htmllib.unescape(u)) for pos, (title, u) in enumerate(cards)}
+    got = {(r.page_id, r.position, r.title, r.uri) for r in catalog.catalog_link_extraction(spark, data_dir).collect()}
+    assert got == expected
