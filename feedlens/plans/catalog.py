@@ -227,9 +227,8 @@ def catalog_refresh_upsert(spark: SparkSession, data_dir: str, catalog_root: str
     return write_snapshot(spark, merged, catalog_root, version).select(*CATALOG_COLUMNS)
 
 
-def catalog_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys (md5 of the title) carried by two or more distinct uris."""
-    items = extract_catalog_items(pages_table(spark, data_dir))
+def key_collisions(items: DataFrame) -> DataFrame:
+    """Keys (md5 of the title) carried by two or more distinct uris, with the sorted uris and sections."""
     grouped = items.groupBy(content_key("title").alias("id")).agg(
         F.first("title").alias("title"),
         F.array_sort(F.collect_set("uri")).alias("uris"),
@@ -238,3 +237,7 @@ def catalog_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return (grouped.withColumn("n_uris", F.size("uris").cast("int")).filter(F.col("n_uris") >= 2)
             .select("id", "title", "uris", "n_uris", "sections"))
 
+
+def catalog_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys (md5 of the title) carried by two or more distinct uris."""
+    return key_collisions(extract_catalog_items(pages_table(spark, data_dir)))

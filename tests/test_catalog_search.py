@@ -244,3 +244,20 @@ def test_card_titles_match_markup(spark):
         expected |= {(r.page_id, pos, title, htmllib.unescape(u)) for pos, (title, u) in enumerate(cards)}
     got = {(r.page_id, r.position, r.title, r.uri) for r in catalog.catalog_link_extraction(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_key_collisions(spark):
+    import hashlib
+    # Made-up catalog items for the test: one title under two uris and two sections, one title
+    # differing only in case, and a title listed twice under the same uri.
+    items = spark.createDataFrame(
+        [("partners", "Cafe", "https://c.example/p/2", "x", _t(1)), ("offers", "Cafe", "https://c.example/o/1", "y", _t(2)),
+         ("partners", "cafe", "https://c.example/p/3", "z", _t(3)), ("coupons", "Tea", "https://c.example/c/1", "t", _t(4)),
+         ("coupons", "Tea", "https://c.example/c/1", "t", _t(5))],
+        "section string, title string, uri string, content string, loaded_at timestamp")
+    rows = catalog.key_collisions(items).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert r.id == hashlib.md5("Cafe".encode()).hexdigest()
+    assert (r.title, r.uris, r.n_uris, r.sections) == ("Cafe", ["https://c.example/o/1", "https://c.example/p/2"], 2,
+                                                      ["offers", "partners"])
