@@ -318,3 +318,38 @@ def test_png_decoder_agrees_with_spark_image_source(spark):
     assert set(ours) == set(theirs)
     for name in ours:
         assert np.array_equal(ours[name], theirs[name]), name
+
+
+def test_hourly_impression_stream_restart_equals_batch(spark):
+    from feedlens.operators.relational import distinct_by
+    from feedlens.sources.tables import IMPRESSIONS
+    from feedlens.streaming import impressions as hourly
+    from feedlens.streaming.runner import latest_snapshot
+    base = dt.datetime(2026, 2, 1, 10)
+    hour_ms = 3_600_000
+    t0 = int(base.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    names = IMPRESSIONS.fieldNames()
+
+    def row(iid, ts_ms, otype, feedback, arrived):
+        values = {n: None for n in names}
+        values.update(impression_id=iid, user_id=1, object_id=7, object_type=otype, audit_timestamp=ts_ms,
+                      feedback=feedback, received_at=arrived)
+        return tuple(values[n] for n in names)
+
+    # Made-up impressions for the test: a repeated delivery, a row arriving two days late, a null type.
+    parts = [
+        [row(1, t0, "Photo", ["Liked"], base), row(1, t0, "Photo", ["Liked"], base), row(2, t0 + 10, "Post", None, base)],
+        [row(3, t0 + hour_ms, "Photo", [], base + dt.timedelta(hours=1)), row(4, t0 + 5, None, ["Liked", "Liked"], base + dt.timedelta(hours=1))],
+        [row(5, t0 + 20, "Photo", ["Clicked"], base + dt.timedelta(days=2)), row(3, t0 + hour_ms, "Photo", [], base + dt.timedelta(hours=1))],
+    ]
+    src = tempfile.mkdtemp(prefix="imp-stream-")
+    for rows in parts:
+        spark.createDataFrame(rows, IMPRESSIONS).coalesce(1).write.mode("append").parquet(src)
+    table, ckpt = tempfile.mkdtemp(prefix="hourly-"), tempfile.mkdtemp(prefix="hourly-ckpt-")
+    hourly.run_hourly_counts(spark, src, table, ckpt, stop_after_batches=1)
+    hourly.run_hourly_counts(spark, src, table, ckpt)
+    got = sorted(map(tuple, latest_snapshot(spark, table).select("hour_start", "object_type", "impressions", "likes").collect()), key=repr)
+    expected = sorted(map(tuple, hourly.hourly_counts(distinct_by(spark.read.parquet(src), "impression_id")).collect()), key=repr)
+    assert got == expected
+    by_key = {(r[0].hour, r[1]): (r[2], r[3]) for r in got}
+    assert by_key[(10, "Photo")] == (2, 1) and by_key[(10, None)] == (1, 1) and by_key[(11, "Photo")] == (1, 0)
