@@ -41,3 +41,19 @@ def test_catalog_filters_reach_the_scan(spark, data_dir):
 def test_no_row_at_a_time_python(spark, data_dir, query):
     text = plan(query(spark, data_dir))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+@pytest.mark.parametrize("query", [feed.hourly_activity_top_users, churn.churn_labels, search.search_quality_by_day,
+                                   feed.impressions_clean_load])
+def test_results_ignore_session_time_zone(spark, data_dir, query):
+    def rows():
+        df = query(spark, data_dir)
+        casts = [df[c].cast("long").alias(c) if t == "timestamp" else df[c] for c, t in df.dtypes]
+        return sorted((tuple(r) for r in df.select(*casts).collect()), key=repr)
+
+    before = rows()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert rows() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
