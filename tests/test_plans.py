@@ -57,3 +57,19 @@ def test_results_ignore_session_time_zone(spark, data_dir, query):
         assert rows() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.mark.parametrize("query", [feed.impression_random_sample, churn.churn_training_split, search.search_log_apply_edits,
+                                   feed.top_liked_objects_per_type, catalog.catalog_refresh_upsert])
+def test_results_ignore_shuffle_partitions(spark, data_dir, query):
+    def rows():
+        return sorted((tuple(r) for r in query(spark, data_dir).collect()), key=repr)
+
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = rows()
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        assert rows() == one
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
