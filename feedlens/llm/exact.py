@@ -56,7 +56,8 @@ def deduplicate(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: s
     unseen = groups.join(spark.table(index).hint("merge"), "digest", "left_anti")
     buckets = int(spark.sql(f"DESCRIBE EXTENDED `{index}`").filter("col_name = 'Num Buckets'").first()["data_type"])
     unseen.select("digest", F.col("first.id").alias("keep_id")).repartition(buckets, "digest").write.insertInto(index)
-    known = groups.join(spark.table(index).hint("merge"), "digest")
+    # Written, so that the join below can split the rows of a text that is repeated very often.
+    known = stored(groups.join(spark.table(index).hint("merge"), "digest"), "text-groups")
     kept = F.col("keep_id").eqNullSafe(F.col("first.id")) & (F.col("row") == F.col("first.row"))
     return rows.join(known, "digest").select(id_col, "digest", "keep_id", "group_size", kept.alias("kept"))
 
