@@ -6,10 +6,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.llm import exact, mixing, packing, simhash
+from feedlens.llm import exact, mixing, packing, simhash, toxicity
 from feedlens.llm.tables import read, stored
 
 
+def toxicity_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the toxicity model, trained on the stored labels, does not reject."""
+    return toxicity.keep_civil(docs, read(spark, sf_dir, "labels"))
+
+
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each distinct text."""
     return exact.keep_first(docs, exact.new_index(spark))
@@ -31,6 +36,7 @@ def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 STAGES = [
+    ("toxicity", toxicity_filter),
     ("exact dedup", exact_dedup),
     ("near dedup", near_dedup),
     ("source mixing", source_mixing),
