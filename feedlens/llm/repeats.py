@@ -17,9 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK = 1 << 23  # units of text (bytes or words) keyed together
+BLOCK = 1 << 21  # units of text (bytes or words) keyed together
 GROUP = 1 << 21  # keys sorted together
-STEP = 1 << 20  # keys computed together
+STEP = 1 << 19  # keys computed together
 ODD = 0x9E3779B97F4A7C15
 NO_ID = np.iinfo(np.int64).min  # stands for a null id, which sorts first
 PIECE = np.dtype([("id", "<i8"), ("digest", "<i8"), ("base", "<i8"), ("start", "<i8")])
