@@ -97,6 +97,15 @@ def read_spans(blobs: list[bytes] | None) -> np.ndarray:
     return np.stack((spans[new, 0], ends[np.append(np.flatnonzero(new)[1:] - 1, len(spans) - 1)]), axis=1)
 
 
+def pack_places(places: np.ndarray) -> bytes:
+    """Ascending places as steps, stored byte by byte of equal weight, which compresses well."""
+    return np.diff(places, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_places(blob: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1), dtype=np.int64)
+
+
 KEYED = "part int, block long, keys binary, places binary, ids binary, pieces binary"
 
 
@@ -113,14 +122,14 @@ def key_batches(batches: Iterator[pa.RecordBatch], search: Search, parts: int) -
         keys = window_keys(values, places, search.length)
         hit, stays = repeated(keys, ids, search.later_only)
         own = np.flatnonzero(hit)
-        out = [(number % parts, None, places[own].astype("<u4").tobytes(), None, pieces.tobytes())]
+        out = [(number % parts, None, pack_places(places[own]), None, pieces.tobytes())]
         keys, places, ids = keys[stays], places[stays], ids[stays]
         group = keys if search.prefixes is None else window_keys(values, places, search.length, search.prefixes(values, places))
-        part, places = ((group >> np.uint64(32)) % np.uint64(parts)).astype(np.uint32), places.astype("<u4")
+        part = ((group >> np.uint64(32)) % np.uint64(parts)).astype(np.uint32)
         order = np.argsort(part, kind="stable")
         edges = np.flatnonzero(np.diff(part[order])) + 1
         for some in np.split(order, edges) if len(order) else ():
-            out.append((int(part[some[0]]), keys[some].astype(search.key_type).tobytes(), places[some].tobytes(),
+            out.append((int(part[some[0]]), keys[some].astype(search.key_type).tobytes(), pack_places(places[some]),
                         ids[some].tobytes() if search.later_only else None, None))
         part, *blobs = zip(*out)
         return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array([number] * len(out), pa.int64()), *(pa.array(b, pa.binary()) for b in blobs)],
@@ -158,7 +167,7 @@ def sort_groups(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[p
             edges = np.cumsum([len(r["places"]) // 4 for r in given])[:-1]
             for r, own in zip(given, np.split(hit, edges)):
                 if own.any():
-                    out.append((r["block"], np.frombuffer(r["places"], "<u4")[own].tobytes(), None))
+                    out.append((r["block"], pack_places(unpack_places(r["places"])[own]), None))
         block, places, pieces = zip(*out) if out else ((), (), ())
         return pa.RecordBatch.from_arrays([pa.array(block, pa.int64()), pa.array(places, pa.binary()), pa.array(pieces, pa.binary())], ["block", "places", "pieces"])
 
@@ -178,7 +187,7 @@ def span_batches(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[
 
     def rows() -> pa.RecordBatch:
         pieces = np.frombuffer(b"".join(r["pieces"] or b"" for r in held), PIECE)
-        places = np.sort(np.frombuffer(b"".join(r["places"] for r in held), "<u4")).astype(np.int64)
+        places = np.sort(np.concatenate([unpack_places(r["places"]) for r in held]))
         piece = np.searchsorted(pieces["start"], places, side="right") - 1
         new = np.flatnonzero(np.concatenate(([True], (np.diff(piece) > 0) | (np.diff(places) > search.before + search.after)))[:len(places)])
         last, piece = np.append(new[1:] - 1, len(places) - 1)[:len(new)], piece[new]
@@ -206,11 +215,16 @@ def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """`texts` with the list of their spans. Repeated rows have equal spans, which count once."""
-    found = spans.groupBy("id", "digest").agg(F.collect_set("spans").alias("spans")).withColumnsRenamed({"id": "_id", "digest": "_digest"})
+    """`texts` with the list of their spans from `spans`, which has one row per id and digest."""
+    found = spans.withColumnsRenamed({"id": "_id", "digest": "_digest"})
     return texts.join(found, (F.col("digest") == F.col("_digest")) & F.col("id").eqNullSafe(F.col("_id")), how).select(*texts.columns, "spans")
 
 
+def per_text(spans: DataFrame) -> DataFrame:
+    """All spans of a text in one row. Repeated rows have equal spans, which count once."""
+    return spans.groupBy("id", "digest").agg(F.collect_set("spans").alias("spans"))
+
+
 def repeat_spans(texts: DataFrame, search: Search, expected: int) -> DataFrame:
     """(id, digest, spans) of the texts with repeats. `expected` is about how many keys there will be."""
     parts = max(1, -(-expected // GROUP))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from feedlens.llm.repeats import GROUP, Search, read_spans, repeat_spans, texts_of, with_spans
+from feedlens.llm.repeats import GROUP, Search, per_text, read_spans, repeat_spans, texts_of, with_spans
 from feedlens.llm.tables import read, stored
 
 
@@ -82,7 +82,7 @@ def drop_repeats(docs: DataFrame, words: int = 13, id_col: str = "doc_id", text_
     search = Search(words, word_values, every_start, before=0, after=words, later_only=True,
                     prefixes=lambda values, at: prefix_lengths(values, at, words, frequent))
     spans = stored(repeat_spans(texts, search, expected), "repeated-words")
-    kept = with_spans(texts, spans, "left").mapInArrow(kept_words, "id long, n_words long, n_removed long, kept_text string")
+    kept = with_spans(texts, per_text(spans), "left").mapInArrow(kept_words, "id long, n_words long, n_removed long, kept_text string")
     return kept.withColumnRenamed("id", id_col)
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.repeats import BLOCK, Search, read_spans, repeat_spans, texts_of, with_spans
+from feedlens.llm.repeats import BLOCK, Search, per_text, read_spans, repeat_spans, texts_of, with_spans
 from feedlens.llm.tables import read, stored
 
 # Perfect difference sets: each number modulo the period is the difference of two members.
@@ -27,6 +27,8 @@ COVERS = {
 }
 SHORTEST = 32  # cover positions are compared by prefixes of at least so many bytes, where the length allows
 
+WHOLE = np.array([0, 1 << 62], "<i8").tobytes()  # a span that covers any text
+
 
 def byte_values(text: str) -> np.ndarray:
     return np.frombuffer(text.encode(), np.uint8)
@@ -45,12 +47,12 @@ def near_starts(n: int, base: int, near: np.ndarray) -> np.ndarray:
     return np.concatenate([np.arange(a, b) for a, b in spans]) if len(spans) else np.empty(0, np.int64)
 
 
-def kept_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def kept_bytes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, removed, runs, kept = [], [], [], []
         for text, blobs in zip(batch["text"], batch["spans"]):
             whole, rest, end = text.as_py().encode(), [], 0
-            spans = read_spans(blobs.as_py()).tolist()
+            spans = read_spans(blobs.as_py()).tolist() if len(whole) >= length else []
             for begin, stop in spans:
                 rest.append(whole[end:begin])
                 end = stop
@@ -72,9 +74,14 @@ def drop_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", tex
     texts = texts_of(docs, id_col, text_col)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     near = stored(repeat_spans(texts, cover_search(length), size // 10), "tied-cover-positions")
+    # Equal texts have equal spans. One of them is searched for all; whole texts that occur twice go altogether.
+    alike = near.groupBy("digest", "spans").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    one = stored(alike.groupBy("digest").agg(F.min("id").alias("id"), F.collect_list("spans").alias("spans"), F.max("copies").alias("copies")), "tied-texts")
+    copies = near.select("id", "digest").join(one.filter("copies > 1"), "digest", "left_semi").select("id", "digest", F.lit(WHOLE).alias("spans"))
     exact = Search(length, byte_values, near_starts, before=0, after=length)
-    spans = stored(repeat_spans(with_spans(texts, near, "inner"), exact, size // 5), "repeated-strings")
-    kept = with_spans(texts, spans, "left").mapInArrow(kept_bytes, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    spans = stored(repeat_spans(with_spans(texts, one, "inner"), exact, size // 5), "repeated-strings")
+    kept = with_spans(texts, per_text(spans.union(copies)), "left").mapInArrow(
+        lambda it: kept_bytes(it, length), "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return kept.withColumnRenamed("id", id_col)
 
 
