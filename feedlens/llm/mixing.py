@@ -111,7 +111,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataF
     Rows that share an id count together; documents without words take no part in the mix and are left out."""
     key, times = free_name(docs, "mix_id"), free_name(docs, "times")
     copies = (mix(docs, id_col=id_col, **options).groupBy(F.col(id_col).alias(key))
-              .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias(times)).filter(F.col(times) > 0))
+              .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias(times)).filter(F.col(times) > 0))
     return (docs.join(copies, docs[id_col].eqNullSafe(copies[key]))
             .withColumn(times, F.explode(F.array_repeat(F.lit(1), F.col(times)))).drop(key, times))
 
