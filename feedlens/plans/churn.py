@@ -23,6 +23,7 @@ from feedlens.operators.relational import distinct_by, rank_rows
 from feedlens.operators.sampling import exact_split, undersample
 from feedlens.operators.stats import chi_square_from_cells, contingency_cells
 from feedlens.plans.feed import impressions
+from feedlens.sources.files import exists
 from feedlens.session import fresh_dir
 
 WAIT_DAYS = 14
@@ -241,7 +242,7 @@ def _fit_boosted(train: DataFrame, enc: ChurnEncoders, seed: int = 42):
     from pyspark.ml.functions import array_to_vector
     max_bins = max([len(v) + 1 for v in enc.categories.vocabularies.values()] + [32])
     data = train.select(array_to_vector(enc.index_features()).alias("features"), F.col("is_churn").alias("label"))
-    gbt = GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.1, maxBins=max_bins, seed=seed, subsamplingRate=0.8)
+    gbt = GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.1, maxBins=max_bins, seed=seed)
     return gbt.fit(data)
 
 
@@ -308,7 +309,7 @@ def churn_model_rescore(spark: SparkSession, data_dir: str, model_dir: str | Non
     """Score every labelled impression with a saved churn model; trains and saves one only when
     `model_dir` holds no model yet."""
     model_dir = model_dir or fresh_dir(spark, "churn-rescore")
-    if not os.path.exists(os.path.join(model_dir.replace("file:", ""), "kind")):
+    if not exists(spark, f"{model_dir}/kind/_SUCCESS"):
         train_churn_model(spark, data_dir, "boosted", model_dir)
     rows = labelled_impressions(spark, data_dir, *CATEGORICAL, *QUANTITATIVE)
     return score_with_saved_model(spark, model_dir, rows)

@@ -96,8 +96,9 @@ def load_clean_impressions(spark: SparkSession, data_dir: str, out_dir: str) ->
     status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     rows.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out_dir)
     repeated_deliveries(imps).write.mode("overwrite").parquet(os.path.join(out_dir, "repeats"))
-    clean = spark.read.parquet(os.path.join(out_dir, "status=clean"))
-    return clean.select(*[f.name for f in IMPRESSIONS.fields], "event_ts", "event_date")
+    # Read with the written schema: when no row is usable there is no status=clean folder, and the table is empty.
+    written = spark.read.schema(rows.withColumn("status", status).schema).option("basePath", out_dir).parquet(f"{out_dir}/status=*")
+    return written.filter("status = 'clean'").select(*[f.name for f in IMPRESSIONS.fields], "event_ts", "event_date")
 
 
 def impressions_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from feedlens.operators.features import (CategoryIndex, MeanScale, category_text
                                          fit_mean_scale, load_json, save_json)
 from feedlens.operators.relational import distinct_by, keep_keys
 from feedlens.plans.feed import impressions, top_active_users
+from feedlens.sources.files import exists
 from feedlens.session import fresh_dir
 
 HIDDEN = (50, 200, 50)
@@ -115,8 +116,7 @@ def top_user_saved_model_scoring(spark: SparkSession, data_dir: str, model_dir:
     """Predict mode: score every impression of the chosen users with the saved network; trains one only
     when `model_dir` holds none."""
     model_dir = model_dir or fresh_dir(spark, "top-user-network")
-    local = model_dir[len("file:"):] if model_dir.startswith("file:") else model_dir
-    if not os.path.exists(os.path.join(local, "network", "weights")):
+    if not exists(spark, f"{model_dir}/network/weights"):
         train_mode(spark, data_dir, model_dir)
     rows, _ = top_user_rows(spark, data_dir)
     return predict_mode(spark, model_dir, rows)

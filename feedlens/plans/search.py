@@ -45,8 +45,10 @@ def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_requests").withColumn("reason", rejection_reason())
 
 
-def search_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every posted record with valid = no check failed, and the first failed check's reason."""
+def search_log_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every posted record with valid = no check failed, and the first failed check's reason. The valid records
+    are written as the search log and the rejected ones with their reason (see `write_validated_log`)."""
+    write_validated_log(spark, data_dir, out_dir or fresh_dir(spark, "search-log"))
     return checked_requests(spark, data_dir).select("search_id", F.col("reason").isNull().alias("valid"), "reason")
 
 

@@ -21,8 +21,9 @@ from feedlens.functions.columns import content_key
 from feedlens.plans.catalog import (CATALOG_COLUMNS, CATALOG_SCHEMA, DETAIL_SCHEMA, EXTERNAL_SCHEMA,
                                     assemble_content, body_texts, detail_rows, items_from_cards,
                                     latest_per_url, listing_cards, upsert)
+from feedlens.sources.files import exists
 from feedlens.sources.tables import CATALOG_PAGES
-from feedlens.streaming.runner import latest_snapshot, read_snapshot, run_batches, snapshots, write_snapshot
+from feedlens.streaming.runner import file_stream, latest_snapshot, read_snapshot, run_batches, snapshots, write_snapshot
 
 
 def _append(df: DataFrame, state_dir: str, kind: str, batch_id: int) -> None:
@@ -31,8 +32,7 @@ def _append(df: DataFrame, state_dir: str, kind: str, batch_id: int) -> None:
 
 def _state(spark: SparkSession, state_dir: str, kind: str, schema: str) -> DataFrame:
     path = os.path.join(state_dir, kind)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if not os.path.isdir(local):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).select(*[f.split()[0] for f in schema.split(", ")])
 
@@ -70,19 +70,18 @@ def refresh_batch(spark: SparkSession, pages: DataFrame, batch_id: int, state_di
     sites = details.select(F.col("site").alias("url")).where(F.col("url").isNotNull()).distinct()
     externals = latest_per_url(externals_all.join(sites, on="url", how="left_semi"), ["body"])
     fresh = upsert(None, assemble_content(items_from_cards(cards), details, externals))
-    previous = snapshots(catalog_root, before=batch_id)
+    previous = snapshots(spark, catalog_root, before=batch_id)
     if previous:
         kept = read_snapshot(spark, catalog_root, previous[-1], CATALOG_SCHEMA).join(touched_ids, on="id", how="left_anti")
         fresh = kept.unionByName(fresh.select(*CATALOG_SCHEMA.fieldNames()))
     write_snapshot(fresh, catalog_root, batch_id)
 
 
-def run_catalog_stream(spark: SparkSession, source_dir: str, state_dir: str, catalog_root: str,
+def run_catalog_stream(spark: SparkSession, source_dir: str | DataFrame, state_dir: str, catalog_root: str,
                        checkpoint_dir: str, max_files_per_trigger: int = 1,
                        stop_after_batches: int | None = None) -> None:
     """Stream the page folder (in fetch order) into catalog snapshots until all files are processed."""
-    stream = (spark.readStream.schema(CATALOG_PAGES).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source_dir))
+    stream = file_stream(spark, source_dir, CATALOG_PAGES, max_files_per_trigger)
     run_batches(stream, lambda b, i: refresh_batch(spark, b, i, state_dir, catalog_root), checkpoint_dir,
                 stop_after_batches)
 

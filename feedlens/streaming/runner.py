@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.sources.files import written_versions
+
 
 class StopAfterBatches(RuntimeError):
     """Raised inside a micro-batch to stop a stream the way a crash would: the batch is not committed."""
@@ -35,18 +37,16 @@ def run_batches(stream: DataFrame, fn, checkpoint_dir: str, stop_after_batches:
             raise
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def file_stream(spark: SparkSession, source: str | DataFrame, schema, max_files_per_trigger: int) -> DataFrame:
+    """`source` itself when it is a streaming DataFrame, such as a topic, else the Parquet folder as a stream."""
+    if isinstance(source, DataFrame):
+        return source
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
 
-def snapshots(root: str, before: int | None = None) -> list[int]:
+def snapshots(spark: SparkSession, root: str, before: int | None = None) -> list[int]:
     """Completed snapshot versions (folders v=<n> with a success marker) under `root`, ascending."""
-    path = _local(root)
-    if not os.path.isdir(path):
-        return []
-    ids = sorted(int(d[2:]) for d in os.listdir(path) if d.startswith("v=") and d[2:].isdigit()
-                 and os.path.exists(os.path.join(path, d, "_SUCCESS")))
-    return [i for i in ids if before is None or i < before]
+    return [i for i in written_versions(spark, root, "v=") if before is None or i < before]
 
 
 def read_snapshot(spark: SparkSession, root: str, version: int, schema=None) -> DataFrame:
@@ -55,7 +55,7 @@ def read_snapshot(spark: SparkSession, root: str, version: int, schema=None) ->
 
 
 def latest_snapshot(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    versions = snapshots(root)
+    versions = snapshots(spark, root)
     if not versions:
         raise FileNotFoundError(f"no snapshot in {root}")
     return read_snapshot(spark, root, versions[-1], schema)

@@ -17,19 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.plans.search import LOG_COLUMNS, merge_edits, quality_counts, quality_from_counts, rejection_reason
+from feedlens.sources.files import exists
 from feedlens.sources.tables import SEARCH_EDITS, SEARCH_REQUESTS
-from feedlens.streaming.runner import latest_snapshot, read_snapshot, run_batches, snapshots, write_snapshot
+from feedlens.streaming.runner import file_stream, latest_snapshot, read_snapshot, run_batches, snapshots, write_snapshot
 
 _EDIT_COLUMNS = tuple(SEARCH_EDITS.fieldNames())
 _RECORD_COLUMNS = tuple(SEARCH_REQUESTS.fieldNames())
 
 
-def tagged_stream(spark: SparkSession, records_dir: str, edits_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def tagged_stream(spark: SparkSession, records_dir: str | DataFrame, edits_dir: str | DataFrame, max_files_per_trigger: int = 1) -> DataFrame:
     """One stream of both inputs: kind, search_id, and each input's columns packed in a struct."""
-    records = (spark.readStream.schema(SEARCH_REQUESTS).option("maxFilesPerTrigger", max_files_per_trigger)
-               .parquet(records_dir))
-    edits = (spark.readStream.schema(SEARCH_EDITS).option("maxFilesPerTrigger", max_files_per_trigger)
-             .parquet(edits_dir))
+    records = file_stream(spark, records_dir, SEARCH_REQUESTS, max_files_per_trigger)
+    edits = file_stream(spark, edits_dir, SEARCH_EDITS, max_files_per_trigger)
     r = records.select(F.lit("record").alias("kind"), "search_id", F.struct(*_RECORD_COLUMNS).alias("record"),
                        F.lit(None).cast(SEARCH_EDITS).alias("edit"))
     e = edits.select(F.lit("edit").alias("kind"), "search_id", F.lit(None).cast(SEARCH_REQUESTS).alias("record"),
@@ -39,8 +38,7 @@ def tagged_stream(spark: SparkSession, records_dir: str, edits_dir: str, max_fil
 
 def _state(spark: SparkSession, state_dir: str, kind: str, schema) -> DataFrame:
     path = os.path.join(state_dir, kind)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if not os.path.isdir(local):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).select(*schema.fieldNames())
 
@@ -57,7 +55,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir:
     edits = _state(spark, state_dir, "edits", SEARCH_EDITS).join(touched, "search_id", "left_semi")
     valid = records.withColumn("reason", rejection_reason()).filter(F.col("reason").isNull()).select(*LOG_COLUMNS)
     fresh = merge_edits(valid, edits)
-    previous = snapshots(log_root, before=batch_id)
+    previous = snapshots(spark, log_root, before=batch_id)
     replaced = None
     if previous:
         prev_log = read_snapshot(spark, log_root, previous[-1])
@@ -82,7 +80,7 @@ def update_metrics(spark: SparkSession, metrics_root: str, batch_id: int, replac
     if replaced is not None:
         old = quality_counts(replaced)
         parts.append(old.select(*[(-F.col(c)).alias(c) for c in cols]))
-    previous = snapshots(metrics_root, before=batch_id)
+    previous = snapshots(spark, metrics_root, before=batch_id)
     if previous:
         parts.append(read_snapshot(spark, metrics_root, previous[-1]).select(*cols))
     total = parts[0]
@@ -92,7 +90,7 @@ def update_metrics(spark: SparkSession, metrics_root: str, batch_id: int, replac
     write_snapshot(total, metrics_root, batch_id)
 
 
-def run_search_stream(spark: SparkSession, records_dir: str, edits_dir: str, state_dir: str, log_root: str,
+def run_search_stream(spark: SparkSession, records_dir: str | DataFrame, edits_dir: str | DataFrame, state_dir: str, log_root: str,
                       checkpoint_dir: str, metrics_root: str | None = None, max_files_per_trigger: int = 1,
                       stop_after_batches: int | None = None) -> None:
     """Merge both streams into log snapshots (and metrics snapshots) until all files are processed."""
