@@ -1,8 +1,10 @@
 """Text vectors for the catalog and nearest-item search for logged queries.
 
-The default encoder is lexical: hashed token counts, L2-normalised, built with Spark SQL as a long
-(key, dim, weight) table. Search keeps items with certainty (1 + cosine) / 2 of at least 0.7 (cosine
-0.4) and returns the five best per query.
+The encoder is lexical. Title and content are each turned into token counts weighted by rarity in the catalog
+and scaled to unit length, so a short title counts as much as a long description; their sum, scaled again, is
+the item's vector. A query is encoded in the same way from its one text. Vectors are held as a long
+(key, dim, weight) table. Search keeps items with certainty (1 + cosine) / 2 of at least 0.7 (cosine 0.4) and
+returns the five best per query.
 
 The exact search is a threshold similarity join without emitting all pairs. Dimensions are ordered
 from rare to common by how many items use them; each item keeps only its rare "prefix": the dimensions
@@ -10,8 +12,8 @@ left after dropping its most common ones while their squared weights still sum b
 vectors, a pair with cosine >= t must share a dimension in the item's prefix (Cauchy-Schwarz bounds the
 rest below t), so joining query dimensions to item prefixes yields every qualifying pair, and common
 tokens, which would pair everything with everything, are not joined at all. Candidates are then scored
-exactly. The approximate search finds candidates with random-projection LSH instead and scores them the
-same way, trading recall for speed on large catalogs and query batches.
+exactly. The approximate search looks up only the heaviest dimensions of a query among the heaviest ones of
+the items and scores what it finds the same way, trading recall for speed on large catalogs and query batches.
 """
 
 from __future__ import annotations
@@ -20,11 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.plans.catalog import extract_catalog_items, pages_table, upsert
+from feedlens.session import fresh_dir
 from feedlens.sources.tables import read_table
 
 DIMENSIONS = 1 << 18
 MIN_CERTAINTY = 0.7
 TOP_K = 5
+ITEM_DIMENSIONS, QUERY_DIMENSIONS = 12, 3  # heaviest dimensions that the approximate search compares
 
 
 def tokens(text: str | Column) -> Column:
@@ -33,24 +37,31 @@ def tokens(text: str | Column) -> Column:
     return F.filter(F.split(F.lower(t), r"[^\p{L}\p{N}]+"), lambda x: x != "")
 
 
-def embed_long(df: DataFrame, key: str, text: Column, dims: int = DIMENSIONS) -> DataFrame:
-    """(key, dim, weight): hashed token counts of the text, scaled to unit length per key."""
-    toks = df.select(F.col(key).alias("key"), F.explode(tokens(text)).alias("tok"))
-    counts = (toks.groupBy("key", F.pmod(F.hash("tok"), F.lit(dims)).cast("int").alias("dim"))
-              .agg(F.count(F.lit(1)).cast("double").alias("c")))
-    norm = F.sqrt(F.sum(F.col("c") * F.col("c")).over(Window.partitionBy("key")))
-    return counts.select("key", "dim", (F.col("c") / norm).alias("weight"))
+def token_counts(df: DataFrame, key: str, fields: list[str], dims: int = DIMENSIONS) -> DataFrame:
+    """(key, field, dim, n): how often each text field holds the tokens hashed to a dimension."""
+    texts = df.select(F.col(key).alias("key"), F.posexplode(F.array(*fields)).alias("field", "text"))
+    words = texts.select("key", "field", F.explode(tokens("text")).alias("word"))
+    return (words.groupBy("key", "field", F.pmod(F.hash("word"), F.lit(dims)).cast("int").alias("dim"))
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
-def pack(long_df: DataFrame) -> DataFrame:
-    """(key, vec) with vec a map from dim to weight."""
-    return long_df.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("dim", "weight"))).alias("vec"))
+def rarity(counts: DataFrame) -> DataFrame:
+    """(dim, rarity): the logarithm of 1 + items / items that use the dimension. At most one row per dimension."""
+    items = counts.agg(F.count_distinct("key").alias("items"))
+    used = counts.groupBy("dim").agg(F.count_distinct("key").alias("used"))
+    return used.crossJoin(F.broadcast(items)).select("dim", F.log1p(F.col("items") / F.col("used")).alias("rarity"))
 
 
-def dot(a: str, b: str) -> Column:
-    """Dot product of two sparse vectors held as maps."""
-    return F.aggregate(F.map_entries(F.col(a)), F.lit(0.0),
-                       lambda acc, e: acc + e["value"] * F.coalesce(F.element_at(F.col(b), e["key"]), F.lit(0.0)))
+def unit_vectors(counts: DataFrame, rarities: DataFrame) -> DataFrame:
+    """(key, dim, weight): unit vectors in which every text field of a key weighs the same.
+
+    Dimensions without a rarity, that is tokens no catalog item uses, are left out. The rarities have at most
+    DIMENSIONS rows, so they are broadcast."""
+    length = lambda w, *by: F.sqrt(F.sum(F.col(w) * F.col(w)).over(Window.partitionBy(*by)))
+    weighted = counts.join(F.broadcast(rarities), "dim").withColumn("w", F.col("n") * F.col("rarity"))
+    fields = weighted.withColumn("w", F.col("w") / length("w", "key", "field"))
+    summed = fields.groupBy("key", "dim").agg(F.sum("w").alias("w"))
+    return summed.select("key", "dim", (F.col("w") / length("w", "key")).alias("weight"))
 
 
 def item_prefixes(items: DataFrame, min_cos: float) -> DataFrame:
@@ -61,105 +72,90 @@ def item_prefixes(items: DataFrame, min_cos: float) -> DataFrame:
     w = Window.partitionBy("key").orderBy(F.col("df").desc(), F.col("dim").desc()).rowsBetween(
         Window.unboundedPreceding, 0)
     tail = ranked.withColumn("_tail", F.sum(F.col("weight") * F.col("weight")).over(w))
-    return tail.filter(F.col("_tail") >= F.lit(min_cos * min_cos)).select("key", "dim")
+    return tail.filter(F.col("_tail") >= F.lit(min_cos * min_cos - 1e-9)).select("key", "dim")
 
 
-def exact_candidates(queries: DataFrame, items: DataFrame, min_cos: float) -> DataFrame:
-    """(qkey, ikey) pairs that share a query dimension with the item's prefix: a superset of all pairs
-    with cosine >= min_cos."""
-    prefix = item_prefixes(items, min_cos).withColumnRenamed("key", "ikey")
-    return (queries.select(F.col("key").alias("qkey"), "dim").join(prefix, on="dim")
+def pairs_sharing(queries: DataFrame, items: DataFrame) -> DataFrame:
+    """The distinct (qkey, ikey) whose (key, dim) rows meet in a dimension."""
+    return (queries.select(F.col("key").alias("qkey"), "dim").join(items.select(F.col("key").alias("ikey"), "dim"), "dim")
             .select("qkey", "ikey").distinct())
 
 
-FOLDED_DIMENSIONS = 1 << 10
-
+def exact_candidates(queries: DataFrame, items: DataFrame, min_cos: float) -> DataFrame:
+    """(qkey, ikey) pairs that share a query dimension with the item's prefix: a superset of all pairs
+    with cosine >= min_cos."""
+    return pairs_sharing(queries, item_prefixes(items, min_cos))
 
-def folded_vectors(long_df: DataFrame, key_name: str, width: int = FOLDED_DIMENSIONS) -> DataFrame:
-    """Dense unit vectors of a fixed small width, by adding dimensions modulo `width`: a hashed sketch
-    of the sparse vector (collisions only perturb dot products), built with built-in expressions so
-    no Python runs per row. Used only to find candidates; scores come from the full vectors."""
-    from pyspark.ml.functions import array_to_vector
-    folded = (long_df.groupBy("key", F.pmod(F.col("dim"), F.lit(width)).alias("f"))
-              .agg(F.sum("weight").alias("w")))
-    packed = folded.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("f", "w"))).alias("m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                        lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)))
-    norm = F.sqrt(F.aggregate(F.col("_d"), F.lit(0.0), lambda acc, v: acc + v * v))
-    return (packed.select("key", dense.alias("_d"))
-            .select(F.col("key").alias(key_name),
-                    array_to_vector(F.transform("_d", lambda v: v / F.greatest(norm, F.lit(1e-12)))).alias("v")))
 
+def heaviest(vectors: DataFrame, most: int) -> DataFrame:
+    """The `most` heaviest dimensions of each vector, ties by dimension."""
+    w = Window.partitionBy("key").orderBy(F.col("weight").desc(), "dim")
+    return vectors.withColumn("_place", F.row_number().over(w)).filter(F.col("_place") <= most).drop("_place")
 
-def lsh_candidates(queries: DataFrame, items: DataFrame, min_cos: float, bucket_length: float = 1.0,
-                   tables: int = 4, seed: int = 7) -> DataFrame:
-    """Approximate candidate pairs from bucketed random projections of the folded unit vectors
-    (Euclidean distance sqrt(2 - 2 cos)); pairs that never share a bucket are missed."""
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
 
-    qv = folded_vectors(queries, "qkey")
-    iv = folded_vectors(items, "ikey")
-    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
-                                      numHashTables=tables, seed=seed).fit(iv)
-    radius = (2.0 - 2.0 * min_cos) ** 0.5
-    pairs = lsh.approxSimilarityJoin(qv, iv, radius, distCol="d")
-    return pairs.select(F.col("datasetA.qkey").alias("qkey"), F.col("datasetB.ikey").alias("ikey"))
+def likely_candidates(queries: DataFrame, items: DataFrame, of_query: int = QUERY_DIMENSIONS,
+                      of_item: int = ITEM_DIMENSIONS) -> DataFrame:
+    """(qkey, ikey) pairs that share one of their heaviest dimensions. Pairs that are alike only in lighter
+    dimensions are missed; higher numbers find more of them."""
+    return pairs_sharing(heaviest(queries, of_query), heaviest(items, of_item))
 
 
 def scored_matches(candidates: DataFrame, queries: DataFrame, items: DataFrame, min_cos: float,
                    k: int) -> DataFrame:
     """Exact cosine of each candidate pair, kept at or above min_cos, the k best per query (ties by
     item key); certainty = (1 + cosine) / 2."""
-    qv = pack(queries).select(F.col("key").alias("qkey"), F.col("vec").alias("qv"))
-    iv = pack(items).select(F.col("key").alias("ikey"), F.col("vec").alias("iv"))
-    scored = (candidates.join(qv, on="qkey").join(iv, on="ikey")
-              .select("qkey", "ikey", dot("qv", "iv").alias("cos")))
-    kept = scored.filter(F.col("cos") >= F.lit(min_cos - 1e-12))
+    asked = queries.select(F.col("key").alias("qkey"), "dim", F.col("weight").alias("qw"))
+    held = items.select(F.col("key").alias("ikey"), "dim", F.col("weight").alias("iw"))
+    scored = (candidates.join(asked, "qkey").join(held, ["ikey", "dim"])
+              .groupBy("qkey", "ikey").agg(F.round(F.sum(F.col("qw") * F.col("iw")), 12).alias("cos")))
     w = Window.partitionBy("qkey").orderBy(F.col("cos").desc(), F.col("ikey").asc())
-    return (kept.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .withColumn("certainty", (1 + F.col("cos")) / 2))
+    return (scored.filter(F.col("cos") >= min_cos).withColumn("rank", F.row_number().over(w))
+            .filter(F.col("rank") <= k).withColumn("certainty", (1 + F.col("cos")) / 2))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upsert(None, extract_catalog_items(pages_table(spark, data_dir)))
-
-
-def item_text(df: DataFrame) -> Column:
-    return F.concat_ws(" ", F.col("title"), F.col("content"))
+    """The catalog's items, written once so that the searches do not parse the pages again."""
+    path = fresh_dir(spark, "catalog-items")
+    upsert(None, extract_catalog_items(pages_table(spark, data_dir))).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def catalog_text_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unit vector per catalog item from its title and content, as sorted (dims, weights) arrays."""
     items = catalog(spark, data_dir)
-    long_df = embed_long(items, "id", item_text(items))
-    packed = long_df.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("dim", "weight"))).alias("v"))
+    counts = token_counts(items, "id", ["title", "content"])
+    packed = unit_vectors(counts, rarity(counts)).groupBy("key").agg(F.array_sort(F.collect_list(F.struct("dim", "weight"))).alias("v"))
     return (items.join(packed.withColumnRenamed("key", "id"), on="id", how="left")
             .select("id", "title", F.transform("v", lambda e: e["dim"]).alias("dims"),
                     F.transform("v", lambda e: e["weight"]).alias("weights")))
 
 
-def search_hits(spark: SparkSession, data_dir: str, approximate: bool = False,
-                min_certainty: float = MIN_CERTAINTY, k: int = TOP_K) -> DataFrame:
-    """Per logged search: the k nearest catalog items at the certainty or more, best first, as
-    hits array<struct<title, uri, certainty>> (possibly empty). Each distinct query text is searched
-    once and joined back to its searches."""
-    min_cos = 2 * min_certainty - 1
+def nearest_items(texts: DataFrame, items: DataFrame, approximate: bool = False,
+                  min_certainty: float = MIN_CERTAINTY, k: int = TOP_K) -> DataFrame:
+    """(query, rank, title, uri, certainty): for each distinct `query` of `texts` its k nearest `items` (id,
+    title, uri, content) at the certainty or more, from rank 1. Queries without a hit have no row."""
+    min_cos = round(2 * min_certainty - 1, 12)
+    counts = token_counts(items, "id", ["title", "content"])
+    rarities = rarity(counts)
+    path = fresh_dir(items.sparkSession, "item-vectors")
+    unit_vectors(counts, rarities).write.parquet(path)
+    vectors = items.sparkSession.read.parquet(path)
+    asked = unit_vectors(token_counts(texts.select("query").distinct(), "query", ["query"]), rarities)
+    pairs = likely_candidates(asked, vectors) if approximate else exact_candidates(asked, vectors, min_cos)
+    best = scored_matches(pairs, asked, vectors, min_cos, k)
+    return (best.join(items.select(F.col("id").alias("ikey"), "title", "uri"), "ikey")
+            .select(F.col("qkey").alias("query"), "rank", "title", "uri", "certainty"))
+
+
+def search_hits(spark: SparkSession, data_dir: str, approximate: bool = False) -> DataFrame:
+    """Per logged search its nearest catalog items, best first, as hits array<struct<title, uri, certainty>>
+    (possibly empty). Each distinct query text is searched once and joined back to its searches."""
     searches = read_table(spark, data_dir, "search_requests").select("search_id", "received_at", "query")
-    texts = searches.filter(F.col("query").isNotNull()).select(F.col("query").alias("key")).distinct()
-    queries = embed_long(texts, "key", F.col("key"))
-    items = catalog(spark, data_dir)
-    item_vecs = embed_long(items, "id", item_text(items))
-    cands = (lsh_candidates(queries, item_vecs, min_cos) if approximate
-             else exact_candidates(queries, item_vecs, min_cos))
-    best = scored_matches(cands, queries, item_vecs, min_cos, k)
-    named = best.join(items.select(F.col("id").alias("ikey"), "title", "uri"), on="ikey")
-    per_query = named.groupBy(F.col("qkey").alias("query")).agg(
-        F.array_sort(F.collect_list(F.struct("rank", "title", "uri", "certainty"))).alias("_h"))
-    hits = F.transform(F.coalesce(F.col("_h"), F.array().cast(per_query.schema["_h"].dataType)),
-                       lambda h: F.struct(h["title"].alias("title"), h["uri"].alias("uri"),
-                                          h["certainty"].alias("certainty")))
-    return searches.join(per_query, on="query", how="left").select("search_id", "received_at", "query",
-                                                                    hits.alias("hits"))
+    best = nearest_items(searches, catalog(spark, data_dir), approximate)
+    per_query = best.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("rank", "title", "uri", "certainty"))).alias("_h"))
+    hits = F.transform(F.coalesce("_h", F.array().cast(per_query.schema["_h"].dataType)),
+                       lambda h: F.struct(h["title"].alias("title"), h["uri"].alias("uri"), h["certainty"].alias("certainty")))
+    return searches.join(per_query, on="query", how="left").select("search_id", "received_at", "query", hits.alias("hits"))
 
 
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,10 +164,32 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semantic_search_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """LSH-candidate form of semantic_search for large catalogs and query batches."""
+    """Form of semantic_search for large catalogs and query batches that compares only the heaviest dimensions."""
     return search_hits(spark, data_dir, approximate=True).select("search_id", "query", "hits")
 
 
+def opened_page_recall(searches: DataFrame, hits: DataFrame, k: int = TOP_K) -> DataFrame:
+    """One row on how well `hits` (query, rank, uri) find the page opened after each of `searches` (query_id,
+    query, opened_uri): searches, answered (with any hit), found_at (share whose page is among the first i hits,
+    for i up to k) and mrr (mean of 1 / rank of the page, 0 where it is no hit). Zeros without searches."""
+    per_query = hits.groupBy("query").agg(F.collect_list(F.struct("uri", "rank")).alias("_hits"))
+    opened = F.filter("_hits", lambda h: h["uri"] == F.col("opened_uri"))
+    place = F.array_min(F.transform(opened, lambda h: h["rank"]))
+    ranked = searches.join(per_query, "query", "left").select("_hits", place.alias("place"))
+    total = F.greatest(F.count(F.lit(1)), F.lit(1))
+    return ranked.agg(F.count(F.lit(1)).alias("searches"), F.count("_hits").alias("answered"),
+                      F.array(*[F.count_if(F.col("place") <= i) / total for i in range(1, k + 1)]).alias("found_at"),
+                      F.coalesce(F.sum(1 / F.col("place")) / total, F.lit(0.0)).alias("mrr"))
+
+
+def semantic_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often semantic search returns the catalog item that the visitor went on to open."""
+    items = catalog(spark, data_dir)
+    searches = (read_table(spark, data_dir, "site_searches").filter(F.col("query").isNotNull())
+                .join(items.select(F.col("uri").alias("opened_uri")).distinct(), "opened_uri", "left_semi"))
+    return opened_page_recall(searches, nearest_items(searches, items))
+
+
 def build_search_log(hits: DataFrame) -> DataFrame:
     """One log record per search: ordered (title, uri) results and link_pos 0; searches without hits get
     an empty list."""

@@ -102,6 +102,13 @@ SEARCH_EDITS = T.StructType([
     T.StructField("link_pos", T.StringType()),
 ])
 
+SITE_SEARCHES = T.StructType([
+    T.StructField("query_id", T.LongType()),
+    T.StructField("asked_at", T.TimestampType()),
+    T.StructField("query", T.StringType()),
+    T.StructField("opened_uri", T.StringType()),
+])
+
 IMAGE_FILES = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("content", T.BinaryType()),
@@ -115,6 +122,7 @@ SCHEMAS = {
     "catalog_pages": CATALOG_PAGES,
     "search_requests": SEARCH_REQUESTS,
     "search_edits": SEARCH_EDITS,
+    "site_searches": SITE_SEARCHES,
     "image_files": IMAGE_FILES,
 }
 
