@@ -12,7 +12,7 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -227,6 +227,27 @@ def catalog_refresh_upsert(spark: SparkSession, data_dir: str, catalog_root: str
     return write_snapshot(spark, merged, catalog_root, version).select(*CATALOG_COLUMNS)
 
 
+def description_versions(fetches: DataFrame) -> DataFrame:
+    """Runs of equal descriptions among the fetches (url, page_id, fetched_at, description) of each url, in time
+    order: version, description, valid_from, valid_to (null for the last) and number of fetches."""
+    in_time = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    same = F.col("description").eqNullSafe(F.lag("description").over(in_time)) & (F.row_number().over(in_time) > 1)
+    numbered = (fetches.withColumn("new", F.when(same, 0).otherwise(1))
+                .withColumn("version", F.sum("new").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).cast("int")))
+    runs = numbered.groupBy("url", "version").agg(F.first("description").alias("description"),
+                                                  F.min("fetched_at").alias("valid_from"), F.count(F.lit(1)).alias("fetches"))
+    following = F.lead("valid_from").over(Window.partitionBy("url").orderBy("version"))
+    return runs.select("url", "version", "description", "valid_from", following.alias("valid_to"), "fetches")
+
+
+def catalog_content_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each catalog item's description over the stored crawls, with the time it was valid."""
+    pages = pages_table(spark, data_dir)
+    text = F.coalesce(*(F.when(F.col("section") == s, F.col(s)) for s in ("partners", "offers", "impressions", "coupons")))
+    fetches = detail_rows(pages).join(pages.select("page_id", "section"), "page_id")
+    return description_versions(fetches.select("url", "page_id", "fetched_at", flatten_newlines(text).alias("description")))
+
+
 def key_collisions(items: DataFrame) -> DataFrame:
     """Keys (md5 of the title) carried by two or more distinct uris, with the sorted uris and sections."""
     grouped = items.groupBy(content_key("title").alias("id")).agg(

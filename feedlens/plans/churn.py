@@ -69,6 +69,28 @@ def user_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_users(user_activity(impressions(spark, data_dir)))
 
 
+def retention_by_first_week(imps: DataFrame, days: tuple[int, ...] = (7, 14, 28)) -> DataFrame:
+    """Per week of first impression and number of days N: users, those of them active in the week that begins N
+    days after their first impression, and their share. Only users whose week N the log covers count."""
+    times = imps.select("user_id", F.col("audit_timestamp").alias("ms"))
+    first = times.groupBy("user_id").agg(F.min("ms").alias("first"))
+    after = F.col("ms") - F.col("first")
+    seen = times.join(first, "user_id").groupBy("user_id", "first").agg(
+        *(F.max((after >= n * MS_PER_DAY) & (after < (n + 7) * MS_PER_DAY)).alias(f"seen_{n}") for n in days))
+    week = F.trunc(F.date_from_unix_date(F.floor(F.col("first") / MS_PER_DAY).cast("int")), "week")
+    per_day = F.explode(F.array(*(F.struct(F.lit(n).alias("days"), F.col(f"seen_{n}").alias("seen")) for n in days)))
+    rows = (seen.select(week.alias("first_week"), "first", per_day.alias("d")).select("first_week", "first", "d.*")
+            .crossJoin(F.broadcast(times.agg(F.max("ms").alias("end")))))
+    counts = F.col("first") + (F.col("days") + 7).cast("long") * MS_PER_DAY <= F.col("end")
+    found = rows.groupBy("first_week", "days").agg(F.count_if(counts).alias("users"), F.count_if(counts & F.col("seen")).alias("active"))
+    return found.withColumn("share", F.when(F.col("users") > 0, F.col("active") / F.col("users")))
+
+
+def churn_retention_by_first_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of users still active 7, 14 and 28 days after their first impression, per first-seen week."""
+    return retention_by_first_week(impressions(spark, data_dir))
+
+
 def labelled_impressions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Distinct impressions with the listed columns and their user's is_churn."""
     return _labelled(spark, data_dir, *columns)[0]
@@ -537,3 +559,16 @@ SELECT count(*) AS users, (SELECT auc FROM pairs) AS auc,
          AS recall
 FROM sc
 """
+
+CHURN_RETENTION_BY_FIRST_WEEK_SQL = """
+WITH f AS (SELECT user_id, min(audit_timestamp) AS f FROM impressions GROUP BY 1),
+n AS (SELECT unnest([7, 14, 28]::BIGINT[]) AS days),
+u AS (SELECT f.user_id, f, days, f + (days + 7) * 86400000 <= (SELECT max(audit_timestamp) FROM impressions) AS counts,
+        EXISTS (SELECT 1 FROM impressions i WHERE i.user_id = f.user_id AND i.audit_timestamp >= f + days * 86400000
+                AND i.audit_timestamp < f + (days + 7) * 86400000) AS seen FROM f, n)
+SELECT CAST(date_trunc('week', make_timestamp(f * 1000)) AS DATE) AS first_week, days,
+       count(*) FILTER (WHERE counts) AS users, count(*) FILTER (WHERE counts AND seen) AS active,
+       CASE WHEN count(*) FILTER (WHERE counts) > 0
+            THEN count(*) FILTER (WHERE counts AND seen) / count(*) FILTER (WHERE counts) END AS share
+FROM u GROUP BY 1, 2
+"""

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import has_action, hour_of_day, is_missing, nan_to_null
+from feedlens.functions.columns import MS_PER_DAY, has_action, hour_of_day, is_missing, nan_to_null
 from feedlens.operators.profile import comparable_text, series_per_key
 from feedlens.operators.relational import distinct_by, keep_keys, top_k_per_group, top_n_keys
 from feedlens.operators.sampling import random_split, seeded_sample
@@ -52,6 +52,35 @@ def top_active_users(imps: DataFrame, n: int) -> DataFrame:
                       distinct_on="impression_id")
 
 
+def sessions(imps: DataFrame, gap_ms: int = 30 * 60 * 1000) -> DataFrame:
+    """Each user's impressions grouped into visits separated by more than `gap_ms`, with length and engagement.
+
+    Rows are ordered within one user's day at a time; what a day needs of earlier ones (the last impression and
+    the start of the last visit) comes from one row per user and day, so a heavy account is spread over its days."""
+    rows = distinct_impressions(imps, "user_id", "audit_timestamp", "object_id", "feedback")
+    rows = rows.withColumnRenamed("audit_timestamp", "ms").withColumn("day", F.floor(F.col("ms") / MS_PER_DAY))
+    keys, in_day = ["user_id", "day"], Window.partitionBy("user_id", "day").orderBy("ms")
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    last = rows.groupBy(*keys).agg(F.max("ms").alias("last")).select(*keys, F.lag("last").over(by_day).alias("day_before"))
+    before = F.coalesce(F.lag("ms").over(in_day), "day_before")
+    rows = rows.join(last, keys).withColumn("before", before)
+    rows = rows.withColumn("begin", F.when(F.col("before").isNull() | (F.col("ms") - F.col("before") > gap_ms), F.col("ms")))
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    running = rows.groupBy(*keys).agg(F.max("begin").alias("begin")).select(*keys, F.max("begin").over(earlier).alias("carried"))
+    so_far = F.max("begin").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("so_far", so_far).join(running, keys).withColumn("start", F.coalesce("so_far", "carried"))
+    return rows.groupBy("user_id", "start").agg(
+        F.max("ms").alias("end"), F.count(F.lit(1)).alias("impressions"), F.count_distinct("object_id").alias("objects"),
+        F.count_if(F.exists("feedback", lambda a: a != "Ignored")).alias("engaged"),
+    ).select("user_id", F.timestamp_millis("start").alias("session_start"), F.timestamp_millis("end").alias("session_end"),
+             "impressions", "objects", "engaged")
+
+
+def impression_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each user, separated by more than 30 minutes, with their length and engagement."""
+    return sessions(impressions(spark, data_dir))
+
+
 # Event times accepted by the clean load: [2000-01-01, 2100-01-01) UTC, in epoch milliseconds.
 MIN_EVENT_MS = 946_684_800_000
 MAX_EVENT_MS = 4_102_444_800_000
@@ -417,3 +446,15 @@ FROM imp
 WHERE user_id IS NOT NULL AND object_id IS NOT NULL AND audit_timestamp IS NOT NULL
   AND audit_timestamp >= {MIN_EVENT_MS} AND audit_timestamp < {MAX_EVENT_MS}
 """
+
+IMPRESSION_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT ON (impression_id) * FROM impressions),
+b AS (SELECT *, lag(audit_timestamp) OVER w AS before FROM d WINDOW w AS (PARTITION BY user_id ORDER BY audit_timestamp, impression_id)),
+s AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR audit_timestamp - before > 1800000)
+        OVER (PARTITION BY user_id ORDER BY audit_timestamp, impression_id ROWS UNBOUNDED PRECEDING) AS visit FROM b)
+SELECT user_id, make_timestamp(min(audit_timestamp) * 1000) AS session_start,
+       make_timestamp(max(audit_timestamp) * 1000) AS session_end, count(*) AS impressions,
+       count(DISTINCT object_id) AS objects,
+       count(*) FILTER (WHERE len(list_filter(feedback, lambda a: a <> 'Ignored')) > 0) AS engaged
+FROM s GROUP BY user_id, visit
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import is_http_uri, normalize_query, ratio_half_up
+from feedlens.plans.catalog import catalog_link_extraction
 from feedlens.session import fresh_dir
 from feedlens.sources.tables import read_table
 
@@ -198,6 +199,21 @@ def clicked_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("ctr", F.col("clicks") / F.col("shown")))
 
 
+def section_quality(items: DataFrame, cards: DataFrame) -> DataFrame:
+    """Shown and clicked counts of `items` (uri, shown, clicks) per catalog section of the `cards` (uri, section)
+    that list them. An item of several sections counts in each, one of none in the section 'unknown'."""
+    placed = items.join(cards.select("uri", "section").distinct(), "uri", "left")
+    return (placed.groupBy(F.coalesce("section", F.lit("unknown")).alias("section"))
+            .agg(F.count(F.lit(1)).alias("items"), F.count_if(F.col("clicks") == 0).alias("unclicked_items"),
+                 F.sum("shown").alias("shown"), F.sum("clicks").alias("clicks"))
+            .withColumn("ctr", F.col("clicks") / F.col("shown")))
+
+
+def search_quality_by_catalog_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click-through by the catalog section of the shown items."""
+    return section_quality(clicked_item_counts(spark, data_dir), catalog_link_extraction(spark, data_dir))
+
+
 def empty_result_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised queries with at least one search that returned no results."""
     log = merged_log(spark, data_dir)

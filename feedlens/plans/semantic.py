@@ -1,23 +1,25 @@
 """Text vectors for the catalog and nearest-item search for logged queries.
 
-The encoder is lexical. Title and content are each turned into token counts weighted by rarity in the catalog
-and scaled to unit length, so a short title counts as much as a long description; their sum, scaled again, is
-the item's vector. A query is encoded in the same way from its one text. Vectors are held as a long
-(key, dim, weight) table. Search keeps items with certainty (1 + cosine) / 2 of at least 0.7 (cosine 0.4) and
-returns the five best per query.
-
-The exact search is a threshold similarity join without emitting all pairs. Dimensions are ordered
-from rare to common by how many items use them; each item keeps only its rare "prefix": the dimensions
-left after dropping its most common ones while their squared weights still sum below t^2. For unit
-vectors, a pair with cosine >= t must share a dimension in the item's prefix (Cauchy-Schwarz bounds the
-rest below t), so joining query dimensions to item prefixes yields every qualifying pair, and common
-tokens, which would pair everything with everything, are not joined at all. Candidates are then scored
-exactly. The approximate search looks up only the heaviest dimensions of a query among the heaviest ones of
-the items and scores what it finds the same way, trading recall for speed on large catalogs and query batches.
+The encoder is latent semantic analysis. Title and content are each turned into token counts weighted by rarity
+in the catalog and scaled to unit length, so a short title counts as much as a long description. The main
+directions of the items' sums of both then span a small space in which items and queries are compared: a query of
+two words lies near the items whose texts use them and words like them. Search keeps items with certainty
+(1 + cosine) / 2 of at least 0.7 (cosine 0.4) and returns the five best per query.
+
+The exact search multiplies blocks of queries with blocks of items and keeps the best few per query of each block.
+The approximate search clusters the items and compares a query only with the clusters nearest to it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from math import ceil
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +27,11 @@ from feedlens.plans.catalog import extract_catalog_items, pages_table, upsert
 from feedlens.session import fresh_dir
 from feedlens.sources.tables import read_table
 
-DIMENSIONS = 1 << 18
+DIMENSIONS, DIRECTIONS = 2048, 100  # token hashes, and main directions kept of them
 MIN_CERTAINTY = 0.7
 TOP_K = 5
-ITEM_DIMENSIONS, QUERY_DIMENSIONS = 12, 3  # heaviest dimensions that the approximate search compares
+BLOCK = 2000  # vectors per block of the exact search
+PROBES = 0.3  # share of the clusters that a query looks into, in the approximate search
 
 
 def tokens(text: str | Column) -> Column:
@@ -38,10 +41,13 @@ def tokens(text: str | Column) -> Column:
 
 
 def token_counts(df: DataFrame, key: str, fields: list[str], dims: int = DIMENSIONS) -> DataFrame:
-    """(key, field, dim, n): how often each text field holds the tokens hashed to a dimension."""
+    """(key, field, dim, n): how often each text field holds the tokens hashed to a dimension.
+
+    A token counts in two dimensions, so that sharing one with a common token does not hide it."""
     texts = df.select(F.col(key).alias("key"), F.posexplode(F.array(*fields)).alias("field", "text"))
     words = texts.select("key", "field", F.explode(tokens("text")).alias("word"))
-    return (words.groupBy("key", "field", F.pmod(F.hash("word"), F.lit(dims)).cast("int").alias("dim"))
+    hashed = F.explode(F.array(*(F.pmod(F.hash("word", F.lit(i)), F.lit(dims)) for i in range(2))))
+    return (words.select("key", "field", hashed.alias("dim")).groupBy("key", "field", "dim")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -55,8 +61,8 @@ def rarity(counts: DataFrame) -> DataFrame:
 def unit_vectors(counts: DataFrame, rarities: DataFrame) -> DataFrame:
     """(key, dim, weight): unit vectors in which every text field of a key weighs the same.
 
-    Dimensions without a rarity, that is tokens no catalog item uses, are left out. The rarities have at most
-    DIMENSIONS rows, so they are broadcast."""
+    Dimensions that no catalog item uses are left out. The rarities have at most DIMENSIONS rows, so they are
+    broadcast."""
     length = lambda w, *by: F.sqrt(F.sum(F.col(w) * F.col(w)).over(Window.partitionBy(*by)))
     weighted = counts.join(F.broadcast(rarities), "dim").withColumn("w", F.col("n") * F.col("rarity"))
     fields = weighted.withColumn("w", F.col("w") / length("w", "key", "field"))
@@ -64,87 +70,154 @@ def unit_vectors(counts: DataFrame, rarities: DataFrame) -> DataFrame:
     return summed.select("key", "dim", (F.col("w") / length("w", "key")).alias("weight"))
 
 
-def item_prefixes(items: DataFrame, min_cos: float) -> DataFrame:
-    """(key, dim) of each item's rare prefix (see the module docstring). The dimension frequencies are one
-    row per used dimension, at most DIMENSIONS rows, so they are joined by broadcast."""
-    freq = items.groupBy("dim").agg(F.count(F.lit(1)).alias("df"))
-    ranked = items.join(F.broadcast(freq), on="dim")
-    w = Window.partitionBy("key").orderBy(F.col("df").desc(), F.col("dim").desc()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    tail = ranked.withColumn("_tail", F.sum(F.col("weight") * F.col("weight")).over(w))
-    return tail.filter(F.col("_tail") >= F.lit(min_cos * min_cos - 1e-9)).select("key", "dim")
-
-
-def pairs_sharing(queries: DataFrame, items: DataFrame) -> DataFrame:
-    """The distinct (qkey, ikey) whose (key, dim) rows meet in a dimension."""
-    return (queries.select(F.col("key").alias("qkey"), "dim").join(items.select(F.col("key").alias("ikey"), "dim"), "dim")
-            .select("qkey", "ikey").distinct())
-
-
-def exact_candidates(queries: DataFrame, items: DataFrame, min_cos: float) -> DataFrame:
-    """(qkey, ikey) pairs that share a query dimension with the item's prefix: a superset of all pairs
-    with cosine >= min_cos."""
-    return pairs_sharing(queries, item_prefixes(items, min_cos))
+def dense_rows(pdf: pd.DataFrame) -> np.ndarray:
+    """Rows with `dims` and `weights` lists as a matrix."""
+    out = np.zeros((len(pdf), DIMENSIONS))
+    for row, dims, weights in zip(out, pdf["dims"], pdf["weights"]):
+        row[dims] = weights
+    return out
+
+
+def packed(vectors: DataFrame) -> DataFrame:
+    """(key, dims, weights) of a long (key, dim, weight) table."""
+    entries = vectors.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("dim", "weight"))).alias("e"))
+    return entries.select("key", F.col("e.dim").alias("dims"), F.col("e.weight").alias("weights"))
+
+
+def main_directions(items: DataFrame, most: int = DIRECTIONS) -> np.ndarray:
+    """The `most` directions (as columns) that hold most of the packed items' length, fewer if the items span
+    fewer. Tasks sum products of dimensions; only their total, of a fixed size, reaches the driver."""
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((DIMENSIONS, DIMENSIONS))
+        for pdf in batches:
+            x = dense_rows(pdf)
+            total += x.T @ x
+        used = np.flatnonzero(total.any(axis=1))
+        yield pd.DataFrame({"dim": used, "sums": pd.Series(list(total[used]), dtype=object)})
+
+    sums = items.select("dims", "weights").mapInPandas(products, "dim int, sums array<double>")
+    rows = sums.groupBy("dim").agg(Summarizer.sum(array_to_vector("sums")).alias("sums")).collect()
+    total = np.zeros((DIMENSIONS, DIMENSIONS))
+    for row in rows:
+        total[row["dim"]] = row["sums"].toArray()
+    sizes, directions = np.linalg.eigh(total)
+    return directions[:, sizes > 1e-9 * max(sizes[-1], 1e-9)][:, ::-1][:, :most]
+
+
+def projected(vectors: DataFrame, directions: np.ndarray) -> DataFrame:
+    """(key, v): packed vectors as unit vectors in the space of the directions; those outside it are left out."""
+    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            x = dense_rows(pdf) @ directions
+            length = np.linalg.norm(x, axis=1)
+            inside = length > 1e-9
+            unit = pd.Series(list(x[inside] / length[inside, None]), dtype=object)
+            yield pd.DataFrame({"key": pdf["key"].to_numpy()[inside], "v": unit})
+
+    return vectors.mapInPandas(project, "key string, v array<double>")
+
+
+def blocks(vectors: DataFrame, name: str, size: int = BLOCK) -> DataFrame:
+    """About `size` vectors a row: their keys in order, and their numbers one after another."""
+    block = F.pmod(F.xxhash64("key"), F.lit(max(1, ceil(vectors.count() / size))))
+    rows = vectors.groupBy(block.alias("b")).agg(F.array_sort(F.collect_list(F.struct("key", "v"))).alias("r"))
+    return rows.select(F.col("r.key").alias(f"{name}_keys"), F.flatten("r.v").alias(f"{name}_v"))
+
+
+def matches_by_block(queries: DataFrame, items: DataFrame, min_cos: float, k: int) -> DataFrame:
+    """(qkey, ikey, cos): per query and block of items the k nearest at `min_cos` or more, ties by item key."""
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for q_keys, q, i_keys, i in zip(pdf["q_keys"], pdf["q_v"], pdf["i_keys"], pdf["i_v"]):
+                cos = np.round(q.reshape(len(q_keys), -1) @ i.reshape(len(i_keys), -1).T, 9)
+                near = np.argsort(-cos, axis=1, kind="stable")[:, :k]
+                found = np.take_along_axis(cos, near, axis=1)
+                row, place = np.nonzero(found >= min_cos)
+                yield pd.DataFrame({"qkey": q_keys[row], "ikey": i_keys[near[row, place]], "cos": found[row, place]})
+
+    return blocks(queries, "q").crossJoin(blocks(items, "i")).mapInPandas(best, "qkey string, ikey string, cos double")
+
+
+def cell_finder(centres: np.ndarray, most: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """For mapInPandas: each (key, v) once for each of its `most` nearest centres, as `cell`."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                cells = np.argsort(-np.stack(pdf["v"]) @ centres.T, axis=1, kind="stable")[:, :most]
+                yield pdf.assign(cell=list(cells)).explode("cell")
+    return find
+
+
+def matches_by_cluster(queries: DataFrame, items: DataFrame, min_cos: float, probes: float = PROBES) -> DataFrame:
+    """(qkey, ikey, cos) at `min_cos` or more between a query and the items of the clusters nearest to it.
+
+    There are about as many clusters as the square root of the number of items, 1,000 at most. Items in other
+    clusters are missed; a higher share of `probes` misses fewer and compares more."""
+    clusters = min(1000, round(items.count() ** 0.5))
+    if clusters < 2:
+        return matched_pairs(queries.withColumn("cell", F.lit(0)), items.withColumn("cell", F.lit(0)), min_cos)
+    model = KMeans(k=clusters, seed=1, featuresCol="f", distanceMeasure="cosine").fit(items.select(array_to_vector("v").alias("f")))
+    centres, schema = np.stack(model.clusterCenters()), "key string, v array<double>, cell int"
+    return matched_pairs(queries.mapInPandas(cell_finder(centres, ceil(probes * len(centres))), schema),
+                         items.mapInPandas(cell_finder(centres, 1), schema), min_cos)
+
+
+def matched_pairs(queries: DataFrame, items: DataFrame, min_cos: float) -> DataFrame:
+    """(qkey, ikey, cos) of the vectors of a cell whose cosine reaches `min_cos`."""
+    dot = F.aggregate(F.zip_with("qv", "iv", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+    pairs = (queries.select(F.col("key").alias("qkey"), F.col("v").alias("qv"), "cell")
+             .join(items.select(F.col("key").alias("ikey"), F.col("v").alias("iv"), "cell"), "cell"))
+    return pairs.select("qkey", "ikey", F.round(dot, 9).alias("cos")).filter(F.col("cos") >= min_cos)
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """`df` written once to the shared checkpoint folder and read back, for steps that use it several times."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def heaviest(vectors: DataFrame, most: int) -> DataFrame:
-    """The `most` heaviest dimensions of each vector, ties by dimension."""
-    w = Window.partitionBy("key").orderBy(F.col("weight").desc(), "dim")
-    return vectors.withColumn("_place", F.row_number().over(w)).filter(F.col("_place") <= most).drop("_place")
-
-
-def likely_candidates(queries: DataFrame, items: DataFrame, of_query: int = QUERY_DIMENSIONS,
-                      of_item: int = ITEM_DIMENSIONS) -> DataFrame:
-    """(qkey, ikey) pairs that share one of their heaviest dimensions. Pairs that are alike only in lighter
-    dimensions are missed; higher numbers find more of them."""
-    return pairs_sharing(heaviest(queries, of_query), heaviest(items, of_item))
+def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's items, written once so that the searches do not parse the pages again."""
+    return saved(upsert(None, extract_catalog_items(pages_table(spark, data_dir))), "catalog-items")
 
 
-def scored_matches(candidates: DataFrame, queries: DataFrame, items: DataFrame, min_cos: float,
-                   k: int) -> DataFrame:
-    """Exact cosine of each candidate pair, kept at or above min_cos, the k best per query (ties by
-    item key); certainty = (1 + cosine) / 2."""
-    asked = queries.select(F.col("key").alias("qkey"), "dim", F.col("weight").alias("qw"))
-    held = items.select(F.col("key").alias("ikey"), "dim", F.col("weight").alias("iw"))
-    scored = (candidates.join(asked, "qkey").join(held, ["ikey", "dim"])
-              .groupBy("qkey", "ikey").agg(F.round(F.sum(F.col("qw") * F.col("iw")), 12).alias("cos")))
-    w = Window.partitionBy("qkey").orderBy(F.col("cos").desc(), F.col("ikey").asc())
-    return (scored.filter(F.col("cos") >= min_cos).withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= k).withColumn("certainty", (1 + F.col("cos")) / 2))
+class TextEncoder:
+    """Turns texts into unit vectors of the space that the catalog's items span."""
 
+    def __init__(self, items: DataFrame):
+        counts = saved(token_counts(items, "id", ["title", "content"]), "item-tokens")
+        self.rarities = saved(rarity(counts), "token-rarities")
+        vectors = saved(packed(unit_vectors(counts, self.rarities)), "item-tokens")
+        self.directions = main_directions(vectors)
+        self.items = saved(projected(vectors, self.directions), "item-vectors")
 
-def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog's items, written once so that the searches do not parse the pages again."""
-    path = fresh_dir(spark, "catalog-items")
-    upsert(None, extract_catalog_items(pages_table(spark, data_dir))).write.parquet(path)
-    return spark.read.parquet(path)
+    def encode(self, df: DataFrame, key: str, text: str) -> DataFrame:
+        """(key, v) of each text that shares a token with the catalog."""
+        return projected(packed(unit_vectors(token_counts(df, key, [text]), self.rarities)), self.directions)
 
 
 def catalog_text_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One unit vector per catalog item from its title and content, as sorted (dims, weights) arrays."""
+    """One unit vector per catalog item from its title and content; null for an item without any word."""
     items = catalog(spark, data_dir)
-    counts = token_counts(items, "id", ["title", "content"])
-    packed = unit_vectors(counts, rarity(counts)).groupBy("key").agg(F.array_sort(F.collect_list(F.struct("dim", "weight"))).alias("v"))
-    return (items.join(packed.withColumnRenamed("key", "id"), on="id", how="left")
-            .select("id", "title", F.transform("v", lambda e: e["dim"]).alias("dims"),
-                    F.transform("v", lambda e: e["weight"]).alias("weights")))
+    vectors = TextEncoder(items).items.select(F.col("key").alias("id"), F.col("v").alias("vector"))
+    return items.select("id", "title").join(vectors, "id", "left")
 
 
 def nearest_items(texts: DataFrame, items: DataFrame, approximate: bool = False,
                   min_certainty: float = MIN_CERTAINTY, k: int = TOP_K) -> DataFrame:
     """(query, rank, title, uri, certainty): for each distinct `query` of `texts` its k nearest `items` (id,
-    title, uri, content) at the certainty or more, from rank 1. Queries without a hit have no row."""
-    min_cos = round(2 * min_certainty - 1, 12)
-    counts = token_counts(items, "id", ["title", "content"])
-    rarities = rarity(counts)
-    path = fresh_dir(items.sparkSession, "item-vectors")
-    unit_vectors(counts, rarities).write.parquet(path)
-    vectors = items.sparkSession.read.parquet(path)
-    asked = unit_vectors(token_counts(texts.select("query").distinct(), "query", ["query"]), rarities)
-    pairs = likely_candidates(asked, vectors) if approximate else exact_candidates(asked, vectors, min_cos)
-    best = scored_matches(pairs, asked, vectors, min_cos, k)
-    return (best.join(items.select(F.col("id").alias("ikey"), "title", "uri"), "ikey")
-            .select(F.col("qkey").alias("query"), "rank", "title", "uri", "certainty"))
+    title, uri, content) at the certainty or more, from rank 1, ties by id. Queries without a hit have no row."""
+    min_cos = round(2 * min_certainty - 1, 9)
+    encoder = TextEncoder(items)
+    queries = texts.select("query").distinct().withColumn("qkey", F.sha2("query", 256))
+    asked = saved(encoder.encode(queries, "qkey", "query"), "query-vectors")
+    found = (matches_by_cluster(asked, encoder.items, min_cos) if approximate
+             else matches_by_block(asked, encoder.items, min_cos, k))
+    order = Window.partitionBy("qkey").orderBy(F.col("cos").desc(), "ikey")
+    best = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return (best.join(items.select(F.col("id").alias("ikey"), "title", "uri"), "ikey").join(queries, "qkey")
+            .select("query", "rank", "title", "uri", ((1 + F.col("cos")) / 2).alias("certainty")))
 
 
 def search_hits(spark: SparkSession, data_dir: str, approximate: bool = False) -> DataFrame:
@@ -164,7 +237,7 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semantic_search_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Form of semantic_search for large catalogs and query batches that compares only the heaviest dimensions."""
+    """Form of semantic_search for large catalogs and query batches that looks only into clusters near a query."""
     return search_hits(spark, data_dir, approximate=True).select("search_id", "query", "hits")
 
 
