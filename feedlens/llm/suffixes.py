@@ -35,10 +35,17 @@ def byte_values(text: str) -> np.ndarray:
 
 
 def cover_search(length: int) -> Search:
-    """Looks for cover positions with equal prefixes; marks the starts that reach such a position in time."""
+    """Looks for cover positions with equal prefixes; marks the starts that reach such a position in time.
+
+    The cover runs on through a text that is keyed in several pieces, so repeats across their borders meet it too."""
     period = max(p for p in COVERS if p == 1 or length - p + 1 >= SHORTEST)
-    cover = np.flatnonzero(np.isin(np.arange(BLOCK) % period, COVERS[period]))
-    starts = lambda n, base, near: cover[:np.searchsorted(cover, n)]
+    cover = np.flatnonzero(np.isin(np.arange(BLOCK + period) % period, COVERS[period]))
+
+    def starts(n: int, base: int, near: np.ndarray | None) -> np.ndarray:
+        phase = base % period
+        first, last = np.searchsorted(cover, (phase, phase + n))
+        return cover[first:last] - phase
+
     return Search(length - period + 1, byte_values, starts, before=period - 1, after=1, key_type="<u4")
 
 

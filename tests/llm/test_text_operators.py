@@ -13,6 +13,7 @@ import pytest
 from feedlens.llm import embeddings, exact, mixing, packing, quality, simhash, substrings, suffixes, toxicity, urls
 from feedlens.llm.components import component_roots
 from feedlens.llm.labelled import held_out
+from feedlens.llm.repeats import BLOCK
 from feedlens.llm.tables import read
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, digest string, spans int"
@@ -200,6 +201,21 @@ def test_repeated_strings_equal_brute_force(spark, prose, length):
     assert found == dict(enumerate(removed_bytes(texts, length)))
 
 
+def test_repeated_strings_are_found_across_pieces_of_a_long_text(spark):
+    """Every string that crosses the border between two pieces shares a cover position with a copy at any other place."""
+    rng, length = random.Random(4), 400
+    long = rng.randbytes(BLOCK // 2 + 1000).hex()
+    starts = suffixes.cover_search(length).starts
+    cover = {int(p) + base for base in (0, BLOCK) for p in starts(min(BLOCK, len(long) - base), base, None)}
+    period = max(suffixes.COVERS)
+    assert all(any(begin + d in cover and (at + d) % period in suffixes.COVERS[period] for d in range(period))
+               for begin in range(BLOCK - period, BLOCK) for at in range(period))
+    begin, at = BLOCK - 152, 19
+    texts = [long, rng.randbytes(at).hex()[:at] + long[begin:begin + length]]
+    found = {r.doc_id: (r.n_removed, bytes(r.kept).decode()) for r in suffixes.drop_repeats(table(spark, texts), length).collect()}
+    assert found == {0: (length, long[:begin] + long[begin + length:]), 1: (length, texts[1][:at])}
+
+
 def test_covers_reach_every_difference():
     for period, cover in suffixes.COVERS.items():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
