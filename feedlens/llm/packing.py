@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +23,8 @@ from feedlens.llm.tables import read
 END_ID = 0  # follows each document
 # How byte-level vocabularies of this family split text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as SPLIT has it: Python's \s also takes four control characters. Its look-ahead fails on runs of a million.
+LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}")
 
 
 def tokenizer_text(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> str:
@@ -29,10 +32,20 @@ def tokenizer_text(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="ascii")
 
 
-def encoder(vocabulary: str) -> tiktoken.Encoding:
-    """Names of special tokens in a text are ordinary text to it."""
+def encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
+    """Turns a text into its token ids. Names of special tokens in a text are ordinary text to it."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    words, space = (tiktoken.Encoding("byte_bpe", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (SPLIT, r"\s+"))
+
+    def encode(text: str) -> np.ndarray:
+        ids, done = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))  # the last one belongs to what follows
+            ids += [words.encode_to_numpy(text[done:run.start()], disallowed_special=()), space.encode_to_numpy(text[run.start():end], disallowed_special=())]
+            done = end
+        return np.concatenate([*ids, words.encode_to_numpy(text[done:], disallowed_special=())])
+
+    return encode
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -41,13 +54,13 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
 
 
 def pack_batches(batches: Iterator[pa.RecordBatch], vocabulary: str, longest: int) -> Iterator[pa.RecordBatch]:
-    encoding, end = encoder(vocabulary), np.array([END_ID], "<u4").tobytes()
+    encode, end = encoder(vocabulary), np.array([END_ID], "<u4").tobytes()
     for batch in batches:
         for at in range(0, len(batch), 256):
             some = batch.slice(at, 256)
             rows, starts, totals, tokens = [], [], [], []
             for row, text in enumerate(some["text"].to_pylist()):
-                ids = encoding.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes() + end
+                ids = encode(text or "").astype("<u4").tobytes() + end
                 start = 0
                 for length in piece_lengths(len(ids) // 4, longest):
                     rows.append(row)

@@ -150,6 +150,16 @@ def test_packed_pieces_give_the_tokens_back(spark, prose):
         assert [r.start for r in own] == np.cumsum([0] + [r.length for r in own])[:-1].tolist() and own[0].doc_tokens == len(ids)
 
 
+def test_long_white_space_and_special_names_are_encoded_like_other_text():
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    encode, wide = packing.encoder(packing.tokenizer_text()), " \n\t\u00a0\u2003" * 21_000
+    texts = [" " * 1_001_000, "a" + "\n" * 1_001_000 + "b", f"it's{wide} two{wide}\x1c{wide}", f"{wide}\x85x\x1f{wide}!", "one<|endoftext|> two"]
+    for text in texts:
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(2)
     sizes = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "b", "c", "d", None, "é"])) for i in range(400)] + [(1000, "w " * 5, "tiny"), (1001, None, "empty")]
