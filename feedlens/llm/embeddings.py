@@ -141,14 +141,11 @@ def link_batches(batches: Iterator[pa.RecordBatch], dtype: str, tables: int, cos
             if not len(one):
                 continue
             found = np.frombuffer(b"".join(codes.slice(begin, end - begin).to_pylist()), np.int64).reshape(len(x), tables, -1)
-            first = np.full(len(one), np.iinfo(np.int64).max)
-            for a, b in ((one, two), (two, one)):
-                for at in range(0, len(a), 50_000):
-                    own, probed = found[a[at:at + 50_000], :, :1], found[b[at:at + 50_000]]
-                    met = np.where((own == probed).any(2), own[:, :, 0], np.iinfo(np.int64).max).min(1)
-                    first[at:at + 50_000] = np.minimum(first[at:at + 50_000], met)
-            real = first < np.iinfo(np.int64).max  # two vectors that only probe the same bucket meet elsewhere, or not at all
-            one, two, first = one[real], two[real], first[real]
+            first = np.empty(len(one), np.int64)
+            for at in range(0, len(one), 50_000):
+                a, b = found[one[at:at + 50_000]], found[two[at:at + 50_000]]
+                shared = np.stack([(a[:, :, p:p + 1] == b).any(2) for p in range(a.shape[2])], axis=2)
+                first[at:at + 50_000] = np.where(shared, a, np.iinfo(np.int64).max).min((1, 2))
             here, links = first == cell[begin], np.zeros(len(x), np.int64)
             np.add.at(links, one[here], copies[begin:end][two[here]])
             np.add.at(links, two[here], copies[begin:end][one[here]])

@@ -91,6 +91,20 @@ def test_embedding_links_equal_all_pairs(spark):
     assert all(r.n_links == 0 and r.kept for r in found if r.vec_id >= 900) and len(found) == 246
 
 
+def test_vectors_that_share_only_probed_buckets_are_linked(spark):
+    rng = np.random.default_rng(8)
+    vectors = np.repeat(rng.normal(size=(40, 64)), 6, axis=0) + rng.normal(size=(240, 64)) * 0.2
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cells = embeddings.buckets(unit, 1, 4)[:, 0]
+    met = (cells[:, None, :, None] == cells[None, :, None, :]).any((2, 3))
+    owned = (cells[:, None, :1] == cells[None]).any(2)
+    near = (unit @ unit.T >= 0.95) & ~np.eye(240, dtype=bool)
+    assert (near & met & ~owned & ~owned.T).any()
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in embeddings.near_duplicates(rows, tables=1).collect()}
+    assert found == dict(enumerate((near & met).sum(1).tolist()))
+
+
 def test_crowded_cells_compare_every_pair_once(spark):
     rows = spark.range(50).selectExpr("id", "id % 2 AS cell")
     dealt = embeddings.split_cells(rows, most=7)
