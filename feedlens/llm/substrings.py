@@ -1,9 +1,9 @@
-"""Removal of word sequences that an earlier document already holds, by partitioned suffix trees.
+"""Removal of word sequences that an earlier document already holds, by sorted keys of fixed-length sequences.
 
-The suffixes of all texts are split by prefix into groups that fit in memory. A prefix reaches to the first word
-that is not frequent, so those that begin with frequent words are longer and no group is crowded by one of them.
-Each group's subtree is built on its own as its sorted leaves. Only nodes as deep as the shortest repeat matter,
-so suffixes are cut at that depth, where a node is a run of equal leaves."""
+Every sequence as long as the shortest repeat gets a key. A longer repeat is covered by the sequences inside it, so
+neither the order of suffixes nor a suffix tree is needed. The sequences of all texts are split by prefix into groups
+that fit in memory. A prefix reaches to the first word that is not frequent, so those that begin with frequent words
+are longer and no group is crowded by one of them. Each group sorts its keys; a repeat is a run of equal keys."""
 
 from __future__ import annotations
 
