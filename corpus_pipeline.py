@@ -31,8 +31,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of power-of-two lengths, none of which crosses documents."""
-    return packing.pack(docs, packing.tokenizer_text())
+    """Token sequences of power-of-two lengths, none of which crosses documents, stored in one bucket per length."""
+    return packing.bucketed(packing.pack(docs, packing.tokenizer_text()))
 
 
 STAGES = [
@@ -45,8 +45,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every stage in turn over the stored documents; the packed sequences."""
+    """Every stage in turn over the stored documents; the packed sequences, which the last stage stores itself."""
     docs = read(spark, sf_dir)
-    for name, stage in STAGES:
+    *stages, (_, last) = STAGES
+    for name, stage in stages:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+    return last(spark, docs, sf_dir)

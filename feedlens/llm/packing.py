@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.tables import read
+from feedlens.session import fresh_dir
 
 END_ID = 0  # follows each document
 # How byte-level vocabularies of this family split text before merging bytes.
@@ -93,6 +94,13 @@ def write_buckets(packed: DataFrame, path: str) -> None:
     packed.write.partitionBy("length").parquet(path)
 
 
+def bucketed(packed: DataFrame) -> DataFrame:
+    """`packed` written to a new folder by `write_buckets` and read back."""
+    path = fresh_dir(packed.sparkSession, "sequence-buckets")
+    write_buckets(packed, path)
+    return packed.sparkSession.read.schema(packed.schema).parquet(path).select(packed.columns)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences, with a checksum of its tokens."""
     packed = pack(read(spark, data_dir), tokenizer_text())

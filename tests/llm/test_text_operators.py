@@ -9,7 +9,9 @@ import zlib
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedlens.llm import embeddings, exact, mixing, packing, quality, simhash, substrings, suffixes, toxicity, urls
 from feedlens.llm.components import component_roots
 from feedlens.llm.labelled import held_out
@@ -164,6 +166,14 @@ def test_packed_pieces_give_the_tokens_back(spark, prose):
         assert [r.start for r in own] == np.cumsum([0] + [r.length for r in own])[:-1].tolist() and own[0].doc_tokens == len(ids)
 
 
+def test_pipeline_stores_sequences_in_buckets_of_one_length(spark, prose):
+    docs = table(spark, prose)
+    stored = corpus_pipeline.sequence_packing(spark, docs, "")
+    assert all(f"/length={r.length}/" in r.file and len(r.tokens) == 4 * r.length for r in stored.withColumn("file", F.input_file_name()).collect())
+    packed = packing.pack(docs, packing.tokenizer_text())
+    assert stored.dtypes == packed.dtypes and sorted(map(tuple, stored.drop("sequence_id").collect())) == sorted(map(tuple, packed.drop("sequence_id").collect()))
+
+
 def test_long_white_space_and_special_names_are_encoded_like_other_text():
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
