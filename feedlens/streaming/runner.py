@@ -14,9 +14,10 @@ class StopAfterBatches(RuntimeError):
 
 
 def run_batches(stream: DataFrame, fn, checkpoint_dir: str, stop_after_batches: int | None = None,
-                output_mode: str = "append") -> None:
+                output_mode: str = "append", all_at_once: bool = True) -> None:
     """Run `fn(batch, batch_id)` on every micro-batch until all available input is processed.
 
+    `all_at_once` fixes at the start what is available; sources that only tell their next batch need False.
     Progress is kept in `checkpoint_dir`, so a rerun resumes after the last committed batch. With
     `stop_after_batches`, the query fails at the start of the next batch instead, leaving that batch
     uncommitted, so a restart from the same checkpoint must pick it up."""
@@ -28,10 +29,14 @@ def run_batches(stream: DataFrame, fn, checkpoint_dir: str, stop_after_batches:
         fn(batch, batch_id)
         done.append(batch_id)
 
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
+    query = writer.trigger(availableNow=True).start() if all_at_once else writer.start()
     try:
-        query.awaitTermination()
+        if all_at_once:
+            query.awaitTermination()
+        else:
+            query.processAllAvailable()
+            query.stop()
     except Exception:
         if stop_after_batches is None or len(done) < stop_after_batches:
             raise
