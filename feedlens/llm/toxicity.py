@@ -26,6 +26,7 @@ from feedlens.llm.tables import free_name, read, stored
 
 STEM_LENGTHS = (4, 5, 6, 8)
 LEXICON_SIZE = 500
+REMEMBERED = 100_000  # distinct words whose facts are remembered at once
 NEAR = 5  # words between an abusive word and a second-person one
 # Second-person words of English, German, French and Spanish.
 SECOND_PERSON = frozenset("you your yours yourself u du dich dir dein deine ihr euch tu te toi ton ta vous votre vos tú ti tus usted ustedes vosotros".split())
@@ -61,18 +62,38 @@ def learn_lexicon(texts: DataFrame, size: int = LEXICON_SIZE) -> frozenset[str]:
     return frozenset(r.stem for r in typical.orderBy(F.desc("n"), "stem").limit(size).collect())
 
 
-def text_features(text: str, lexicon: frozenset[str]) -> list[float]:
+ABUSIVE, SPOKEN_TO, DISGUISE, SHOUTED = 1, 2, 4, 8
+
+
+class WordFacts(dict):
+    """What the features need of a word, worked out once for each distinct word: four marks in the lowest bits,
+    then the number of letters and that of capitals, in 28 bits each."""
+
+    def __init__(self, lexicon: frozenset[str]):
+        super().__init__()
+        self.lexicon = lexicon
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        marks = ((ABUSIVE if not self.lexicon.isdisjoint(stems(word)) else 0) | (SPOKEN_TO if word.lower() in SECOND_PERSON else 0)
+                 | (DISGUISE if DISGUISED.search(word) else 0) | (SHOUTED if len(word) > 2 and word.isupper() else 0))
+        self[word] = facts = marks | sum(map(str.isalpha, word)) << 4 | sum(map(str.isupper, word)) << 32
+        return facts
+
+
+def text_features(text: str, known: WordFacts) -> list[float]:
     words = WORD.findall(text)
-    n, chars, letters = max(1, len(words)), max(1, len(text)), max(1, sum(map(str.isalpha, text)))
-    known = {w: not lexicon.isdisjoint(stems(w)) for w in set(words)}
-    abusive = [i for i, w in enumerate(words) if known[w]]
-    spoken_to = np.array([i for i, w in enumerate(words) if w.lower() in SECOND_PERSON], float)
-    near = sum(bool((np.abs(spoken_to - i) <= NEAR).any()) for i in abusive) if len(spoken_to) else 0
-    disguised = sum(bool(DISGUISED.search(w)) for w in words)
+    facts = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+    n, chars = max(1, len(words)), max(1, len(text))
+    letters, capitals = int((facts >> 4 & (1 << 28) - 1).sum()), int((facts >> 32).sum())  # all of them are in words
+    marked = {mark: np.flatnonzero(facts & mark) for mark in (ABUSIVE, SPOKEN_TO, DISGUISE, SHOUTED)}
+    abusive, spoken_to = marked[ABUSIVE], marked[SPOKEN_TO]
+    near = np.searchsorted(spoken_to, abusive + NEAR, side="right") > np.searchsorted(spoken_to, abusive - NEAR)
     return [
-        len(abusive) / n, np.log1p(len(abusive)), len({words[i].lower() for i in abusive}), near / n, len(spoken_to) / n,
-        sum(map(str.isupper, text)) / letters, sum(len(w) > 2 and w.isupper() for w in words) / n,
-        text.count("!") / chars, sum(map(text.count, ".,;:?")) / chars, disguised / n, np.log1p(len(words)),
+        len(abusive) / n, np.log1p(len(abusive)), len({words[i].lower() for i in abusive}), int(near.sum()) / n, len(spoken_to) / n,
+        capitals / max(1, letters), len(marked[SHOUTED]) / n,
+        text.count("!") / chars, sum(map(text.count, ".,;:?")) / chars, len(marked[DISGUISE]) / n, np.log1p(len(words)),
     ]
 
 
@@ -96,7 +117,8 @@ class ToxicityModel:
 def feature_column(lexicon: frozenset[str]):
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: text_features(t or "", lexicon))
+        known = WordFacts(lexicon)
+        return texts.map(lambda t: text_features(t or "", known))
     return features
 
 
