@@ -74,7 +74,8 @@ class Search:
     `values` turns a text into numbers; `starts` gives the positions of a piece of n possible starts to look at,
     from its first position in the text and the text's spans, if any. Each repeat marks the units from `before`
     ahead of its start up to `after` behind it. `key_type` may be shorter than a key where false repeats do no harm.
-    Sequences are grouped by `prefixes`, their leading lengths from an array of values and starts, else as a whole."""
+    Sequences are grouped by `prefixes`, their leading lengths from an array of values and starts, else as a whole.
+    `block` units of text are keyed together."""
 
     length: int
     values: Callable[[str], np.ndarray]
@@ -84,6 +85,7 @@ class Search:
     later_only: bool = False
     key_type: str = "<u8"
     prefixes: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+    block: int = BLOCK
 
 
 def read_spans(blobs: list[bytes] | None) -> np.ndarray:
@@ -140,13 +142,13 @@ def key_batches(batches: Iterator[pa.RecordBatch], search: Search, parts: int) -
         for row, (key, digest, text) in enumerate(zip(batch["id"].to_pylist(), batch["digest"].to_pylist(), batch["text"])):
             values = search.values(text.as_py())
             near = None if spans is None else read_spans(spans[row].as_py())
-            for base in range(0, len(values) - search.length + 1, BLOCK):
-                piece = values[base:base + BLOCK + search.length - 1]
+            for base in range(0, len(values) - search.length + 1, search.block):
+                piece = values[base:base + search.block + search.length - 1]
                 at = search.starts(len(piece) - search.length + 1, base, near)
                 if len(at):
                     block.append((NO_ID if key is None else key, digest, piece, (base, at)))
                     held += len(piece)
-                if held >= BLOCK:
+                if held >= search.block:
                     yield rows()
                     block, held, number = [], 0, number + 1
     if block:

@@ -15,22 +15,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from feedlens.llm.repeats import GROUP, Search, per_text, read_spans, repeat_spans, texts_of, with_spans
+from feedlens.llm.repeats import GROUP, STEP, Search, per_text, read_spans, repeat_spans, texts_of, with_spans
 from feedlens.llm.tables import read, stored
 
 
+BLOCK = 1 << 20  # words keyed together; each takes about 100 bytes while it is
+
+
 def word_values(text: str) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, text.encode().split()), np.uint64)
 
 
 def word_counts(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
-    """Per batch, its number of words and the counts of those that make up at least half of `share` of it."""
-    for batch in batches:
-        words, counts = np.unique(np.concatenate([word_values(t.as_py()) for t in batch["text"]] or [np.empty(0, np.uint64)]), return_counts=True)
+    """Per slice of text, its number of words and the counts of those that make up at least half of `share` of it."""
+    held: list[np.ndarray] = []
+
+    def counts() -> pa.RecordBatch:
+        words, counts = np.unique(np.concatenate(held), return_counts=True)
         total = counts.sum()
         often = counts >= max(2, share * total / 2)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(words[often].view(np.int64), 0)), pa.array(np.append(counts[often], 0)), pa.array(np.append(counts[often] * 0, total))],
-                                         ["word", "count", "total"])
+        held.clear()
+        return pa.RecordBatch.from_arrays([pa.array(np.append(words[often].view(np.int64), 0)), pa.array(np.append(counts[often], 0)), pa.array(np.append(counts[often] * 0, total))],
+                                          ["word", "count", "total"])
+
+    size = 0
+    for batch in batches:
+        for text in batch["text"]:
+            held.append(word_values(text.as_py()))
+            size += len(held[-1])
+            if size >= STEP:
+                yield counts()
+                size = 0
+    if held:
+        yield counts()
 
 
 def frequent_words(texts: DataFrame, share: float) -> np.ndarray:
@@ -79,7 +96,7 @@ def drop_repeats(docs: DataFrame, words: int = 13, id_col: str = "doc_id", text_
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     expected = size // 6
     frequent = frequent_words(texts, share=GROUP / 8 / max(expected, GROUP))
-    search = Search(words, word_values, every_start, before=0, after=words, later_only=True,
+    search = Search(words, word_values, every_start, before=0, after=words, later_only=True, block=BLOCK,
                     prefixes=lambda values, at: prefix_lengths(values, at, words, frequent))
     spans = stored(repeat_spans(texts, search, expected), "repeated-words")
     kept = with_spans(texts, per_text(spans), "left").mapInArrow(kept_words, "id long, n_words long, n_removed long, kept_text string")
