@@ -78,15 +78,16 @@ def write_batches(batches: Iterator[pa.RecordBatch], folder: str, date: str, fil
     try:
         for batch in batches:
             entries = []
-            for row in batch.to_pylist():
-                digest = base64.b32encode(row["digest"]).decode()
-                data = gzip.compress(warc_record(row["id"], row["url"], row["payload"], row["size"], digest, row["refers_to"], date), 1, mtime=0)
+            for at in range(len(batch)):  # one page at a time: a list of them all would hold every text twice
+                key, url, payload, size, digest, refers_to = (column[at].as_py() for column in batch.columns)
+                digest = base64.b32encode(digest).decode()
+                data = gzip.compress(warc_record(key, url, payload, size, digest, refers_to, date), 1, mtime=0)
                 if out is None or out.tell() >= file_bytes:
                     if out is not None:
                         out.close()
                     name = f"{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc.gz"
                     out = system.open_output_stream(f"{root}/{name}", compression=None)
-                entries.append((row["id"], row["url"], digest, f"{folder}/{name}", out.tell(), len(data)))
+                entries.append((key, url, digest, f"{folder}/{name}", out.tell(), len(data)))
                 out.write(data)
             yield to_batch(entries, INDEX)
     finally:
