@@ -7,7 +7,6 @@ from __future__ import annotations
 import json
 import os
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from feedlens.operators.features import (CategoryIndex, MeanScale, category_text
 from feedlens.operators.relational import distinct_by, keep_keys
 from feedlens.plans.feed import impressions, top_active_users
 from feedlens.sources.files import exists
-from feedlens.session import fresh_dir
+from feedlens.session import fresh_dir, written
 
 HIDDEN = (50, 200, 50)
 LEARNING_RATE = 0.005
@@ -64,8 +63,7 @@ class Encoders:
                    json.loads(load_json(spark, path, "users")))
 
 
-def train_mode(spark: SparkSession, data_dir: str, model_dir: str, rounds: int = 12, local_steps: int = 10,
-               seed: int = 42) -> None:
+def train_mode(spark: SparkSession, data_dir: str, model_dir: str, steps: int = 2000, seed: int = 42) -> None:
     """Fit encoders on train rows, train the network, save network, encoders and history."""
     rows, top = top_user_rows(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
@@ -76,15 +74,10 @@ def train_mode(spark: SparkSession, data_dir: str, model_dir: str, rounds: int =
     train.select(enc.features(dtypes).alias("features"), enc.label().alias("label")).write.mode(
         "overwrite").parquet(table)
     data = spark.read.parquet(table)
-    counts = {r["label"]: r["n"] for r in data.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    prior = np.array([counts.get(i, 0) for i in range(len(users))], dtype=float) + 1.0
-    sizes = [enc.width(), *HIDDEN, len(users)]
-    net, history = mlp.train(spark, data, sizes, rounds, LEARNING_RATE, seed, local_steps,
-                             out_bias=np.log(prior / prior.sum()))
-    mlp.save(spark, net, os.path.join(model_dir, "network"),
-             {"rounds": rounds, "local_steps": local_steps, "learning_rate": LEARNING_RATE})
+    net, history = mlp.train(spark, data, [enc.width(), *HIDDEN, len(users)], steps, LEARNING_RATE, seed)
+    mlp.save(spark, net, os.path.join(model_dir, "network"), {"steps": steps, "learning_rate": LEARNING_RATE})
     enc.save(spark, os.path.join(model_dir, "encoders"))
-    spark.createDataFrame(history, "round int, steps int, loss double, accuracy double").coalesce(1).write.mode(
+    spark.createDataFrame(history, "step int, loss double, accuracy double").coalesce(1).write.mode(
         "overwrite").parquet(os.path.join(model_dir, "history"))
 
 
@@ -105,11 +98,15 @@ def accuracy(scored: DataFrame) -> DataFrame:
 
 
 def top_user_identification(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Train mode, then score the test impressions: true user, predicted user and its probability."""
+    """Train mode, then score the test impressions: true user, predicted user and its probability.
+
+    Network, encoders, history, scores and test accuracy are written to `model_dir`."""
     model_dir = model_dir or fresh_dir(spark, "top-user-network")
     train_mode(spark, data_dir, model_dir)
     rows, _ = top_user_rows(spark, data_dir)
-    return predict_mode(spark, model_dir, rows.filter(F.col("split") == "test"))
+    scores = written(predict_mode(spark, model_dir, rows.filter(F.col("split") == "test")), f"{model_dir}/scores")
+    accuracy(scores).write.mode("overwrite").parquet(f"{model_dir}/metrics")
+    return scores
 
 
 def top_user_saved_model_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -124,10 +121,11 @@ def top_user_saved_model_scoring(spark: SparkSession, data_dir: str, model_dir:
 
 def top_user_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy of the network next to always predicting the commonest train user."""
-    scored = top_user_identification(spark, data_dir)
+    model_dir = fresh_dir(spark, "top-user-network")
+    top_user_identification(spark, data_dir, model_dir)
     rows, _ = top_user_rows(spark, data_dir)
     common = (rows.filter(F.col("split") == "train").groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
               .orderBy(F.col("n").desc(), F.col("user_id").asc()).limit(1).select(F.col("user_id").alias("_top")))
     baseline = (rows.filter(F.col("split") == "test").crossJoin(F.broadcast(common))
                 .agg(F.avg((F.col("user_id") == F.col("_top")).cast("double")).alias("baseline_accuracy")))
-    return accuracy(scored).crossJoin(baseline)
+    return spark.read.parquet(f"{model_dir}/metrics").crossJoin(baseline)

@@ -30,7 +30,7 @@ def test_churn_models_beat_the_bar(spark, mid):
 
 
 def test_image_network_accuracy(spark, mid):
-    hist = images.image_mlp_history(spark, mid).orderBy("round").collect()
+    hist = images.image_mlp_history(spark, mid).orderBy("step").collect()
     assert hist[-1].loss < hist[0].loss
     assert hist[0].test_accuracy >= 0.5
 
