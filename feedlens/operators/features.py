@@ -44,10 +44,11 @@ class CategoryIndex:
     def one_hot(self, column: str, text: Column) -> Column:
         """len(vocabulary) indicator slots; null or unseen values give all zeros."""
         k = len(self.vocabularies[column])
-        idx = self.index(column, text)
         if k == 0:
             return F.array().cast("array<double>")
-        return F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.when(i == idx, 1.0).otherwise(0.0))
+        # Looked up once per row: a list of the index alone, unfolded into its slots.
+        slots = F.sequence(F.lit(0), F.lit(k - 1))
+        return F.flatten(F.transform(F.array(self.index(column, text)), lambda idx: F.transform(slots, lambda i: F.when(i == idx, 1.0).otherwise(0.0))))
 
     def to_json(self) -> str:
         return json.dumps(self.vocabularies, ensure_ascii=False)

@@ -24,7 +24,7 @@ from feedlens.operators.sampling import exact_split, undersample
 from feedlens.operators.stats import chi_square_from_cells, contingency_cells
 from feedlens.plans.feed import impressions
 from feedlens.sources.files import exists
-from feedlens.session import fresh_dir
+from feedlens.session import fresh_dir, written
 
 WAIT_DAYS = 14
 
@@ -277,8 +277,9 @@ def _score(model, rows: DataFrame, features) -> DataFrame:
 
 
 def train_churn_model(spark: SparkSession, data_dir: str, kind: str, model_dir: str) -> DataFrame:
-    """Fit encoders and a model ('boosted' or 'logistic') on train rows, save both under `model_dir`,
-    and return the scored test rows."""
+    """Fit encoders and a model ('boosted' or 'logistic') on train rows and return the scored test rows.
+
+    Encoders, model, scores and their metrics (AUC, accuracy, precision, recall) are written to `model_dir`."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import array_to_vector
     rows = split_with_features(spark, data_dir, model_dir)
@@ -299,7 +300,9 @@ def train_churn_model(spark: SparkSession, data_dir: str, kind: str, model_dir:
     model.write().overwrite().save(os.path.join(model_dir, "model"))
     enc.save(spark, os.path.join(model_dir, "encoders"))
     save_json(spark, model_dir, "kind", kind)
-    return _score(model, rows.filter(F.col("split") == "test"), features)
+    scores = written(_score(model, rows.filter(F.col("split") == "test"), features), os.path.join(model_dir, "scores"))
+    evaluate_scored(scores).write.mode("overwrite").parquet(os.path.join(model_dir, "metrics"))
+    return scores
 
 
 def load_churn_model(spark: SparkSession, model_dir: str):
@@ -399,7 +402,9 @@ def evaluate_scored(scored: DataFrame) -> DataFrame:
 
 def churn_boosted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out AUC, accuracy, precision and recall of the boosted churn model."""
-    return evaluate_scored(churn_boosted_trees(spark, data_dir))
+    model_dir = fresh_dir(spark, "churn-boosted")
+    train_churn_model(spark, data_dir, "boosted", model_dir)
+    return spark.read.parquet(os.path.join(model_dir, "metrics"))
 
 
 def logistic_gradient_norm(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
@@ -424,8 +429,8 @@ def churn_logistic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out AUC, accuracy, precision and recall of the logistic model, with the norm of the mean
     train log-loss gradient at the fit."""
     model_dir = fresh_dir(spark, "churn-logistic")
-    scored = train_churn_model(spark, data_dir, "logistic", model_dir)
-    return evaluate_scored(scored).crossJoin(logistic_gradient_norm(spark, data_dir, model_dir))
+    train_churn_model(spark, data_dir, "logistic", model_dir)
+    return spark.read.parquet(os.path.join(model_dir, "metrics")).crossJoin(logistic_gradient_norm(spark, data_dir, model_dir))
 
 
 # ---------------------------------------------------------------------------------------------
