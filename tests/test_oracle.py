@@ -9,7 +9,8 @@ import pytest
 
 from oracle import assert_same, duck
 
-PLAN_MODULES = ("feedlens.plans.feed", "feedlens.plans.churn", "feedlens.plans.comments", "feedlens.plans.search")
+PLAN_MODULES = ("feedlens.plans.feed", "feedlens.plans.churn", "feedlens.plans.comments", "feedlens.plans.search",
+                "feedlens.plans.absence")
 
 
 def _pairs():
