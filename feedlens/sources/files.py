@@ -17,11 +17,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(found)
 
 
-def written_versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Ascending n of the folders `prefix`n under `root` that were written to the end (success marker)."""
+def numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Ascending n of the folders `prefix`n under `root`."""
     system, found = _open(spark, root)
     if not system.exists(found):
         return []
     names = [s.getPath().getName() for s in system.listStatus(found)]
-    versions = sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
-    return [v for v in versions if exists(spark, f"{root}/{prefix}{v}/_SUCCESS")]
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+
+def written_versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Those of the numbered folders that were written to the end (success marker)."""
+    return [v for v in numbered_folders(spark, root, prefix) if exists(spark, f"{root}/{prefix}{v}/_SUCCESS")]

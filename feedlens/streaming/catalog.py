@@ -4,88 +4,63 @@ Each micro-batch parses only its own pages (listing cards, detail descriptions,
 appends the small extracted rows to state tables under its batch id; no HTML is kept. It then finds
 the catalog keys its pages can change: titles listed in the batch, items whose detail page arrived, and
 partners whose outside site arrived. Only those keys are recomputed, from all extracted rows stored for
-them, with the same functions as the batch refresh, and they replace their rows of the previous
-snapshot. After the last page the catalog therefore equals the batch catalog exactly: a detail page
-arriving after its listing updates the item then, and failed fetches never enter the state. Each
-merged catalog is a new snapshot; older ones are left intact.
+them, with the same functions as the batch refresh, and they replace their rows of the catalog. After the
+last page the catalog therefore equals the batch catalog exactly: a detail page arriving after its listing
+updates the item then, and failed fetches never enter the state. State and catalog are split by a hash of
+the key they are looked up by, and a batch reads and writes only the parts that hold its keys.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import content_key
-from feedlens.plans.catalog import (CATALOG_COLUMNS, CATALOG_SCHEMA, DETAIL_SCHEMA, EXTERNAL_SCHEMA,
-                                    assemble_content, body_texts, detail_rows, items_from_cards,
-                                    latest_per_url, listing_cards, upsert)
-from feedlens.sources.files import exists
+from feedlens.plans.catalog import (CATALOG_COLUMNS, CATALOG_SCHEMA, assemble_content, body_texts, detail_rows,
+                                    items_from_cards, latest_per_url, listing_cards, upsert)
 from feedlens.sources.tables import CATALOG_PAGES
-from feedlens.streaming.runner import file_stream, latest_snapshot, read_snapshot, run_batches, snapshots, write_snapshot
-
-
-def _append(df: DataFrame, state_dir: str, kind: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(state_dir, kind, f"batch_id={batch_id}"))
-
-
-def _state(spark: SparkSession, state_dir: str, kind: str, schema: str) -> DataFrame:
-    path = os.path.join(state_dir, kind)
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*[f.split()[0] for f in schema.split(", ")])
+from feedlens.streaming.keyed import PARTS, BatchState, read_keyed, replace_keys
+from feedlens.streaming.runner import file_stream, run_batches
 
 
-_CARDS = "page_id long, section string, fetched_at timestamp, position int, title string, uri string"
-
-
-def refresh_batch(spark: SparkSession, pages: DataFrame, batch_id: int, state_dir: str, catalog_root: str) -> None:
+def refresh_batch(spark: SparkSession, pages: DataFrame, batch_id: int, state_dir: str, catalog_root: str,
+                  parts: int = PARTS) -> None:
     pages = pages.persist()
-    _append(listing_cards(pages), state_dir, "cards", batch_id)
-    _append(detail_rows(pages), state_dir, "details", batch_id)
-    _append(body_texts(pages), state_dir, "externals", batch_id)
+    state = BatchState(spark, state_dir, batch_id, parts)
+    cards = state.append("cards", listing_cards(pages).withColumn("id", content_key("title")), "id")
+    details = state.append("details", detail_rows(pages), "url")
+    externals = state.append("externals", body_texts(pages), "url")
     pages.unpersist()
+    # Which titles list an address, and which detail pages link to an outside site.
+    state.append("titles", cards.select("uri", "id").distinct(), "uri")
+    state.append("sites", details.select("site", "url").filter(F.col("site").isNotNull()), "site")
 
-    def this_batch(kind: str) -> DataFrame:
-        return spark.read.parquet(os.path.join(state_dir, kind, f"batch_id={batch_id}"))
-
-    cards_all = _state(spark, state_dir, "cards", _CARDS)
-    details_all = _state(spark, state_dir, "details", DETAIL_SCHEMA)
-    externals_all = _state(spark, state_dir, "externals", EXTERNAL_SCHEMA)
     # Uris whose content can change: listed or detailed in this batch, or linking to an outside site
     # fetched in this batch.
-    site_uris = details_all.join(this_batch("externals").select(F.col("url").alias("site")).distinct(),
-                                 on="site", how="left_semi").select(F.col("url").alias("uri"))
-    touched_uris = (this_batch("cards").select("uri")
-                    .unionByName(this_batch("details").select(F.col("url").alias("uri")))
-                    .unionByName(site_uris).distinct())
-    touched_ids = (cards_all.join(touched_uris, on="uri", how="left_semi")
-                   .select(content_key("title").alias("id")).distinct())
-    cards = cards_all.withColumn("_id", content_key("title")).join(
-        touched_ids.withColumnRenamed("id", "_id"), on="_id", how="left_semi").drop("_id")
-    uris = cards.select(F.col("uri").alias("url")).distinct()
-    details = latest_per_url(details_all.join(uris, on="url", how="left_semi"),
-                             ["partners", "offers", "impressions", "coupons", "site"])
-    sites = details.select(F.col("site").alias("url")).where(F.col("url").isNotNull()).distinct()
-    externals = latest_per_url(externals_all.join(sites, on="url", how="left_semi"), ["body"])
+    sites = state.keys(externals.select(F.col("url").alias("site")))
+    uris = state.keys(cards.select("uri").unionByName(details.select(F.col("url").alias("uri")))
+                      .unionByName(state.find("sites", sites).select(F.col("url").alias("uri"))))
+    ids = state.keys(state.find("titles", uris).select("id"))
+    cards = state.find("cards", ids).drop("id")
+    urls = state.keys(cards.select(F.col("uri").alias("url")))
+    details = latest_per_url(state.find("details", urls), ["partners", "offers", "impressions", "coupons", "site"])
+    linked = state.keys(details.select(F.col("site").alias("url")).where(F.col("url").isNotNull()))
+    externals = latest_per_url(state.find("externals", linked), ["body"])
     fresh = upsert(None, assemble_content(items_from_cards(cards), details, externals))
-    previous = snapshots(spark, catalog_root, before=batch_id)
-    if previous:
-        kept = read_snapshot(spark, catalog_root, previous[-1], CATALOG_SCHEMA).join(touched_ids, on="id", how="left_anti")
-        fresh = kept.unionByName(fresh.select(*CATALOG_SCHEMA.fieldNames()))
-    write_snapshot(fresh, catalog_root, batch_id)
+    replace_keys(fresh.select(*CATALOG_SCHEMA.fieldNames()), ids, catalog_root, batch_id)
 
 
 def run_catalog_stream(spark: SparkSession, source_dir: str | DataFrame, state_dir: str, catalog_root: str,
                        checkpoint_dir: str, max_files_per_trigger: int = 1,
-                       stop_after_batches: int | None = None) -> None:
-    """Stream the page folder (in fetch order) into catalog snapshots until all files are processed."""
+                       stop_after_batches: int | None = None, parts: int = PARTS) -> None:
+    """Stream the page folder (in fetch order) into the catalog until all files are processed.
+
+    `parts` is how many parts state and catalog are split into; it must stay the same when the stream is resumed."""
     stream = file_stream(spark, source_dir, CATALOG_PAGES, max_files_per_trigger)
-    run_batches(stream, lambda b, i: refresh_batch(spark, b, i, state_dir, catalog_root), checkpoint_dir,
+    run_batches(stream, lambda b, i: refresh_batch(spark, b, i, state_dir, catalog_root, parts), checkpoint_dir,
                 stop_after_batches)
 
 
 def current_catalog(spark: SparkSession, catalog_root: str) -> DataFrame:
-    return latest_snapshot(spark, catalog_root, CATALOG_SCHEMA).select(*CATALOG_COLUMNS)
+    return read_keyed(spark, catalog_root, CATALOG_SCHEMA).select(*CATALOG_COLUMNS)
 
