@@ -74,7 +74,8 @@ def near_duplicates(docs: DataFrame, words: int = 4, bits: int = 4, id_col: str
     classes = stored(prints.groupBy("print").agg(F.min("id").alias("first")), "fingerprint-classes")
     roots = component_roots(close_pairs(classes.select("print"), bits))
     linked = classes.join(roots, classes["print"] == roots["node"], "left").select("print", "first", F.coalesce("root", "print").alias("root"))
-    smallest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
+    # Written, so that the join below can split the fingerprints of a very large component.
+    smallest = stored(linked.groupBy("root").agg(F.min("first").alias("component_id")), "component-ids")
     component = linked.join(smallest, "root").select("print", "component_id")
     return prints.join(component, "print").select(F.col("id").alias(id_col), "print", "component_id")
 
