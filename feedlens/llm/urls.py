@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.tables import read
+from feedlens.llm.tables import free_name, read, stored
 
 BITS_PER_RULE = 16
 MAX_BLOCKS = 2 ** 18  # of 4 words of 64 bits: 8 MB in all; longer lists get more false positives, not more memory
@@ -57,25 +57,27 @@ def judge(urls: DataFrame, rules: DataFrame, url_col: str = "url", default: str
     # One entry per combination of host depth and prefix length on the list: bounded by how long addresses get.
     shapes = rules.groupBy("labels", "prefix").agg(F.count(F.lit(1)).alias("n")).collect()
     longest = max((s.prefix for s in shapes), default=0)
-    pages = (urls.withColumn("host", url_host(F.col(url_col))).withColumn("path", url_path(F.col(url_col)))
-             .drop("rule", "verdict", "_head").withColumn("_head", F.substring("path", 1, longest)))
+    head = free_name(urls, "head")  # the start of the path, as far as rules look
+    pages = (urls.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
+             .drop("rule", "verdict").withColumn(head, F.substring("path", 1, longest)))
     if not shapes:
-        return pages.drop("_head").withColumn("rule", F.lit(None).cast("string")).withColumn("verdict", F.lit(default))
+        return pages.drop(head).withColumn("rule", F.lit(None).cast("string")).withColumn("verdict", F.lit(default))
 
     # Pages are judged once per host and start of path, however many share them.
-    sites = pages.select("host", "_head").distinct()
+    sites = pages.select("host", head).distinct()
     depth = F.size(F.split("host", "[.]"))
-    keys = F.array(*(F.when((depth >= s.labels) & (F.length("_head") >= s.prefix),
-                            F.concat(F.substring_index("host", ".", -s.labels), F.substring("_head", 1, s.prefix))) for s in shapes))
+    keys = F.array(*(F.when((depth >= s.labels) & (F.length(head) >= s.prefix),
+                            F.concat(F.substring_index("host", ".", -s.labels), F.substring(head, 1, s.prefix))) for s in shapes))
     candidates = sites.withColumn("key", F.explode(keys)).filter("key IS NOT NULL")
     listed, blocks = bloom_filter(rules.select("key"), sum(s.n for s in shapes))
     possible = (hashed(candidates, blocks).join(F.broadcast(listed), "block")
-                .filter(" AND ".join(f"word{i} & bit{i} != 0" for i in range(4))).select("host", "_head", "key"))
+                .filter(" AND ".join(f"word{i} & bit{i} != 0" for i in range(4))).select("host", head, "key"))
     order = F.struct(F.length("key"), "host_length")
-    decided = (possible.join(rules.hint("shuffle_hash"), "key").groupBy("host", "_head")
-               .agg(F.max_by(F.struct(F.col("key").alias("rule"), "verdict"), order).alias("best")).select("host", "_head", "best.*"))
-    return (pages.join(decided, ["host", "_head"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(default)))
-            .select(*(c for c in pages.columns if c != "_head"), "rule", "verdict"))
+    # Written, so that the join below can split the pages of a very large site.
+    decided = stored(possible.join(rules.hint("shuffle_hash"), "key").groupBy("host", head)
+               .agg(F.max_by(F.struct(F.col("key").alias("rule"), "verdict"), order).alias("best")).select("host", head, "best.*"), "site-verdicts")
+    return (pages.join(decided, ["host", head], "left").withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+            .select(*(c for c in pages.columns if c != head), "rule", "verdict"))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
