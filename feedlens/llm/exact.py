@@ -63,12 +63,21 @@ def deduplicate(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: s
 
 
 def keep_first(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of `docs` that `deduplicate` keeps, with all their columns."""
-    digest, keep = free_name(docs, "digest"), free_name(docs, "keep_id")
-    stay = deduplicate(docs, index, id_col, text_col).filter("kept").select(F.col("digest").alias(digest), F.col(id_col).alias(keep))
+    """The rows of `docs` that `deduplicate` keeps, with all their columns.
+
+    Ids of dropped rows are taken away from `docs`, so texts are not grouped. Only where rows that share an id are
+    kept in part does the text decide among them."""
+    digest, key = free_name(docs, "digest"), free_name(docs, "dropped_id")
+    judged = stored(deduplicate(docs, index, id_col, text_col).select(F.col(id_col).alias(key), F.col("digest").alias(digest), "kept"), "judged-texts")
+    dropped = judged.filter("NOT kept").select(key).distinct()
+    whole = docs.join(dropped, docs[id_col].eqNullSafe(dropped[key]), "left_anti")
+    ids = dropped.withColumnRenamed(key, "id")
+    split = stored(judged.filter("kept").join(ids, F.col(key).eqNullSafe(F.col("id")), "left_semi").drop("kept"), "shared-ids")
+    if split.isEmpty():
+        return whole
     rows = docs.withColumn(digest, text_digest(F.col(text_col)))
-    same = (rows[digest] == stay[digest]) & rows[id_col].eqNullSafe(stay[keep])
-    return rows.join(stay, same, "left_semi").dropDuplicates([digest]).drop(digest)
+    same = (rows[digest] == split[digest]) & rows[id_col].eqNullSafe(split[key])
+    return whole.unionByName(rows.join(split, same, "left_semi").dropDuplicates([digest]).drop(digest))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

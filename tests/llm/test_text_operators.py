@@ -4,6 +4,7 @@ All texts below are made up for the tests."""
 
 import os
 import random
+import re
 import zlib
 
 import duckdb
@@ -128,6 +129,24 @@ def test_url_verdicts_equal_the_statement(spark):
     assert {r.verdict for r in urls.judge(pages, rules.limit(0)).collect()} == {"allow"}
 
 
+def expected_verdict(url):
+    """Host, path, rule and verdict by trying every crawl rule on one address."""
+    after = url.split("://", 1)[1] if "://" in (url or "") else ""
+    host = re.match("[^/?#]*", after)[0]
+    path, host = re.match("[^?#]*", after[len(host):])[0], host.translate({i: i + 32 for i in range(65, 91)})
+    fits = [(len(h + p), h + p, v) for h, p, v in urls.CRAWL_RULES if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    return (host, path, *(max(fits)[1:] if fits else (None, "allow")))
+
+
+def test_url_verdicts_equal_trying_every_rule(spark, small_dir):
+    pages = read(spark, small_dir, "pages").select("page_id", "url", F.lit("own").alias("_head"), F.lit("own").alias("head"))
+    pages = pages.unionByName(pages.limit(5).withColumn("url", F.concat(F.lit("http://Example.com/en/"), "page_id")))
+    rules = spark.createDataFrame(urls.CRAWL_RULES, "host string, path string, verdict string")
+    found = urls.judge(pages, rules).collect()
+    assert len(found) == pages.count() and {r.verdict for r in found} == {"allow", "block"}
+    assert all((r.host, r.path, r.rule, r.verdict, r._head, r.head) == (*expected_verdict(r.url), "own", "own") for r in found)
+
+
 def test_exact_duplicates_equal_the_statement(spark, prose):
     docs = table(spark, prose)
     index = exact.new_index(spark)
@@ -149,6 +168,24 @@ def test_exact_dedup_keeps_one_of_repeated_rows(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2]
 
 
+def test_exact_dedup_of_texts_that_share_ids(spark, prose):
+    rows = [(i % 20 or None, t) for i, t in enumerate(prose[:-1] * 2)]
+    kept = exact.keep_first(spark.createDataFrame(rows, "doc_id long, text string"), exact.new_index(spark)).collect()
+    normal = lambda t: re.sub(r"[\x20\x09-\x0D]+", " ", t or "")
+    first = {}
+    for i, t in rows:
+        first[normal(t)] = min(first.get(normal(t), i or 0), i or 0)
+    assert sorted((normal(r.text), r.doc_id or 0) for r in kept) == sorted(first.items())
+
+
+def test_pipeline_over_stored_documents(spark, small_dir):
+    docs = {r.doc_id: r.text for r in read(spark, small_dir).collect()}
+    toxic = {r.doc_id for r in read(spark, small_dir, "labels").filter("toxic = 1").collect()}
+    used = {r.doc_id for r in corpus_pipeline.run(spark, small_dir).select("doc_id").distinct().collect()}
+    assert used <= docs.keys() and len({docs[i] for i in used}) == len(used) > len(docs) / 3
+    assert len(used & toxic) <= 0.2 * len(toxic)
+
+
 def piece_rows(spark, texts, longest=64):
     return packing.pack(table(spark, texts), packing.tokenizer_text(), longest).collect()
 
@@ -288,3 +325,5 @@ def test_empty_tables(spark):
     assert mixing.mix(docs).count() == suffixes.drop_repeats(docs).count() == substrings.drop_repeats(docs).count() == 0
     assert packing.pack(docs, packing.tokenizer_text()).count() == docs.select(held_out("doc_id")).count() == 0
     assert embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+    rules = spark.createDataFrame(urls.CRAWL_RULES, "host string, path string, verdict string")
+    assert urls.judge(spark.createDataFrame([], "url string"), rules).count() == exact.keep_first(docs, exact.new_index(spark)).count() == 0
