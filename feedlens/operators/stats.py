@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+MAX_TERMS = 10_000_000  # enough for about 10^12 degrees of freedom; beyond it the p-value is refused
+
+
 def chi2_upper_tail(statistic: float, dof: int) -> float:
     """P(X > statistic) for X chi-square with `dof` degrees of freedom (1.0 when dof is 0).
 
@@ -28,19 +31,21 @@ def chi2_upper_tail(statistic: float, dof: int) -> float:
     if x < a + 1.0:
         term = total = 1.0 / a
         ap = a
-        for _ in range(100000):
+        for _ in range(MAX_TERMS):
             ap += 1.0
             term *= x / ap
             total += term
             if abs(term) < abs(total) * 1e-16:
                 break
+        else:
+            raise ArithmeticError(f"no convergence for statistic {statistic} with {dof} degrees of freedom")
         return max(0.0, 1.0 - total * math.exp(log_prefix))
     tiny = 1e-300
     b = x + 1.0 - a
     c = 1.0 / tiny
     d = 1.0 / b
     h = d
-    for i in range(1, 100000):
+    for i in range(1, MAX_TERMS):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b
@@ -50,8 +55,10 @@ def chi2_upper_tail(statistic: float, dof: int) -> float:
         d = 1.0 / d
         delta = d * c
         h *= delta
-        if abs(delta - 1.0) < 1e-16:
+        if abs(delta - 1.0) < 1e-15:
             break
+    else:
+        raise ArithmeticError(f"no convergence for statistic {statistic} with {dof} degrees of freedom")
     return min(1.0, math.exp(log_prefix) * h)
 
 

@@ -141,6 +141,9 @@ def test_chi2_upper_tail_known_values():
     assert chi2_upper_tail(18.307038053275146, 10) == pytest.approx(0.05, abs=1e-9)
     assert chi2_upper_tail(0.0, 3) == 1.0
     assert chi2_upper_tail(5.0, 0) == 1.0
+    for dof in (10 ** 6, 10 ** 10):  # close to a normal distribution
+        assert chi2_upper_tail(dof * 0.999999, dof) > chi2_upper_tail(float(dof), dof) == pytest.approx(0.5, abs=1e-3)
+        assert chi2_upper_tail(dof + 1.6448536 * (2 * dof) ** 0.5, dof) == pytest.approx(0.05, abs=1e-3)
     assert chi2_upper_tail(232.9118, 198) == pytest.approx(0.045, abs=0.01)
 
 
