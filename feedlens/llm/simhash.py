@@ -58,7 +58,8 @@ def close_pairs(prints: DataFrame, bits: int = 4) -> DataFrame:
     is_set = F.expr(f"entry < {BITS} AND shiftrightunsigned(print, entry) & 1 = 1")
     marked = rows.filter(is_set | (F.col("entry") >= BITS)).withColumnRenamed("print", "b")
     clear = rows.filter(~is_set).withColumnRenamed("print", "a")
-    pairs = clear.join(marked, ["entry", "value"])
+    # Merged, as Spark takes the exploded entries for as small as their fingerprints and would broadcast them.
+    pairs = clear.join(marked.hint("merge"), ["entry", "value"])
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= bits
     return pairs.filter(close & ((F.col("entry") < BITS) | (F.col("a") < F.col("b")))).select("a", "b")
 

@@ -57,6 +57,12 @@ def test_components_of_chains_stars_and_loops(spark):
     assert component_roots(links.limit(0)).count() == 0
 
 
+def test_fingerprint_entries_are_never_broadcast(spark):
+    prints = simhash.stored(spark.createDataFrame([(i,) for i in range(50)], "print long"), "prints")
+    plan = simhash.close_pairs(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_simhash_groups_equal_all_pairs(spark, prose):
     found = simhash.near_duplicates(table(spark, prose)).collect()
     prints = [simhash.fingerprint(t) for t in prose]
