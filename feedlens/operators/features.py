@@ -46,9 +46,9 @@ class CategoryIndex:
         k = len(self.vocabularies[column])
         if k == 0:
             return F.array().cast("array<double>")
-        # Looked up once per row: a list of the index alone, unfolded into its slots.
-        slots = F.sequence(F.lit(0), F.lit(k - 1))
-        return F.flatten(F.transform(F.array(self.index(column, text)), lambda idx: F.transform(slots, lambda i: F.when(i == idx, 1.0).otherwise(0.0))))
+        # Cut from a row of zeros around a single 1, which costs far less than working out each slot.
+        around = F.lit([0.0] * k + [1.0] + [0.0] * (k - 1))
+        return F.slice(around, F.lit(k + 1) - self.index(column, text), k)
 
     def to_json(self) -> str:
         return json.dumps(self.vocabularies, ensure_ascii=False)

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from feedlens.operators import features
 from feedlens.functions import columns as C
 from feedlens.operators.metrics import regression_metrics, roc_auc
 from feedlens.operators.profile import exact_quantiles, histogram
@@ -237,3 +238,11 @@ def test_exact_quantiles_across_many_ranges(spark):
         lo, hi = math.floor(pos), math.ceil(pos)
         assert getattr(got["g"], name) == pytest.approx(srt[lo] + (srt[hi] - srt[lo]) * (pos - lo))
     assert got["h"].q50 == 1.0
+
+
+def test_one_hot_slots_are_cut_from_one_row(spark):
+    index = features.CategoryIndex({"c": ["b", "a", "x"]})
+    slots = index.one_hot("c", F.col("c"))
+    rows = spark.createDataFrame([(v,) for v in ("b", "a", "x", "new", None)], "c string").select(slots.alias("v")).collect()
+    assert [r.v for r in rows] == [[1, 0, 0], [0, 1, 0], [0, 0, 1], [0, 0, 0], [0, 0, 0]]
+    assert "lambda" not in slots._jc.toString()  # worked out slot by slot, wide rows take most of a model's time
