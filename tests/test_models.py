@@ -199,3 +199,11 @@ def test_feature_pipeline_matches_encoders_and_reloads(spark, tmp_path):
     model.write().overwrite().save(path)
     again = {r.impression_id: r.features for r in PipelineModel.load(path).transform(rows).select("impression_id", "features").collect()}
     assert again == got
+
+
+def test_training_rows_are_spread_by_their_number(spark, monkeypatch):
+    from feedlens.plans import churn
+    rows = spark.range(100).toDF("impression_id").coalesce(1)
+    monkeypatch.setattr(churn, "ROWS_PER_TASK", 10)
+    spread = churn._spread(rows)
+    assert spread.rdd.getNumPartitions() == 10 and spread.count() == 100
