@@ -353,3 +353,10 @@ def test_hourly_impression_stream_restart_equals_batch(spark):
     assert got == expected
     by_key = {(r[0].hour, r[1]): (r[2], r[3]) for r in got}
     assert by_key[(10, "Photo")] == (2, 1) and by_key[(10, None)] == (1, 1) and by_key[(11, "Photo")] == (1, 0)
+
+
+def test_large_batches_are_taken_in_pieces():
+    import pandas as pd
+    from feedlens.functions.batches import pieces
+    found = list(pieces(iter([pd.DataFrame({"a": range(1200)}), pd.DataFrame({"a": []}), pd.DataFrame({"a": [7]})])))
+    assert [len(p) for p in found] == [500, 500, 200, 1] and found[2]["a"].tolist() == list(range(1000, 1200))
