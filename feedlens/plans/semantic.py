@@ -6,8 +6,8 @@ directions of the items' sums of both then span a small space in which items and
 two words lies near the items whose texts use them and words like them. Search keeps items with certainty
 (1 + cosine) / 2 of at least 0.7 (cosine 0.4) and returns the five best per query.
 
-The exact search multiplies blocks of queries with blocks of items and keeps the best few per query of each block.
-The approximate search clusters the items and compares a query only with the clusters nearest to it.
+The search multiplies blocks of queries with blocks of items and keeps the best few per query of each block. Its
+approximate form clusters the items and compares a query only with the clusters nearest to it.
 """
 
 from __future__ import annotations
@@ -17,12 +17,14 @@ from math import ceil
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.batches import pieces
 from feedlens.plans.catalog import extract_catalog_items, pages_table, upsert
 from feedlens.session import fresh_dir
 from feedlens.sources.tables import read_table
@@ -30,7 +32,8 @@ from feedlens.sources.tables import read_table
 DIMENSIONS, DIRECTIONS = 2048, 100  # token hashes, and main directions kept of them
 MIN_CERTAINTY = 0.7
 TOP_K = 5
-BLOCK = 2000  # vectors per block of the exact search
+BLOCK = 15_000  # vectors per block of a search
+QUERIES = 250  # queries that are compared with a block of items at a time
 PROBES = 0.3  # share of the clusters that a query looks into, in the approximate search
 
 
@@ -89,7 +92,7 @@ def main_directions(items: DataFrame, most: int = DIRECTIONS) -> np.ndarray:
     fewer. Tasks sum products of dimensions; only their total, of a fixed size, reaches the driver."""
     def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((DIMENSIONS, DIMENSIONS))
-        for pdf in batches:
+        for pdf in pieces(batches):
             x = dense_rows(pdf)
             total += x.T @ x
         used = np.flatnonzero(total.any(axis=1))
@@ -107,7 +110,7 @@ def main_directions(items: DataFrame, most: int = DIRECTIONS) -> np.ndarray:
 def projected(vectors: DataFrame, directions: np.ndarray) -> DataFrame:
     """(key, v): packed vectors as unit vectors in the space of the directions; those outside it are left out."""
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in pieces(batches):
             x = dense_rows(pdf) @ directions
             length = np.linalg.norm(x, axis=1)
             inside = length > 1e-9
@@ -117,57 +120,84 @@ def projected(vectors: DataFrame, directions: np.ndarray) -> DataFrame:
     return vectors.mapInPandas(project, "key string, v array<double>")
 
 
-def blocks(vectors: DataFrame, name: str, size: int = BLOCK) -> DataFrame:
-    """About `size` vectors a row: their keys in order, and their numbers one after another."""
-    block = F.pmod(F.xxhash64("key"), F.lit(max(1, ceil(vectors.count() / size))))
-    rows = vectors.groupBy(block.alias("b")).agg(F.array_sort(F.collect_list(F.struct("key", "v"))).alias("r"))
-    return rows.select(F.col("r.key").alias(f"{name}_keys"), F.flatten("r.v").alias(f"{name}_v"))
+def blocks(vectors: DataFrame, name: str, size: int = BLOCK) -> tuple[DataFrame, int]:
+    """The vectors with the number of their block of about `size`, as `name`, and how many blocks there are."""
+    count = max(1, ceil(vectors.count() / size))
+    return vectors.withColumn(name, F.pmod(F.xxhash64("key"), F.lit(count)).cast("int")), count
 
 
-def matches_by_block(queries: DataFrame, items: DataFrame, min_cos: float, k: int) -> DataFrame:
-    """(qkey, ikey, cos): per query and block of items the k nearest at `min_cos` or more, ties by item key."""
-    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for q_keys, q, i_keys, i in zip(pdf["q_keys"], pdf["q_v"], pdf["i_keys"], pdf["i_v"]):
-                cos = np.round(q.reshape(len(q_keys), -1) @ i.reshape(len(i_keys), -1).T, 9)
-                near = np.argsort(-cos, axis=1, kind="stable")[:, :k]
-                found = np.take_along_axis(cos, near, axis=1)
-                row, place = np.nonzero(found >= min_cos)
-                yield pd.DataFrame({"qkey": q_keys[row], "ikey": i_keys[near[row, place]], "cos": found[row, place]})
+def matrix(vectors: pa.Table) -> np.ndarray:
+    return vectors["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
-    return blocks(queries, "q").crossJoin(blocks(items, "i")).mapInPandas(best, "qkey string, ikey string, cos double")
+
+def cosines(q: np.ndarray, i: np.ndarray, q_cells: np.ndarray | None, i_cells: np.ndarray | None) -> np.ndarray:
+    """The cosine of each query with each item; -2 where the item's cell is none of the query's cells, if any are given."""
+    if q_cells is None:
+        return q @ i.T
+    out, order = np.full((len(q), len(i)), -2.0), np.argsort(i_cells, kind="stable")
+    asked = np.zeros((len(q), max(q_cells.max(), i_cells.max()) + 1), bool)
+    np.put_along_axis(asked, q_cells, True, axis=1)
+    for items in np.split(order, np.flatnonzero(np.diff(i_cells[order])) + 1):
+        rows = np.flatnonzero(asked[:, i_cells[items[0]]])
+        out[np.ix_(rows, items)] = q[rows] @ i[items].T
+    return out
+
+
+def nearest_in_block(queries: pa.Table, items: pa.Table, min_cos: float, k: int | None) -> pa.Table:
+    """(qkey, ikey, cos): per query the k nearest of the items at `min_cos` or more, ties by item key; all without `k`."""
+    rows, places, found = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
+    if len(queries) and len(items):
+        items = items.sort_by("key")
+        q, i, most = matrix(queries), matrix(items), min(k or len(items), len(items))
+        q_cells, i_cells = (np.stack(t["cells"].to_numpy()) if "cells" in t.column_names else None for t in (queries, items))
+        for at in range(0, len(q), QUERIES):
+            part = slice(at, at + QUERIES)
+            cos = cosines(q[part], i, *((None, None) if q_cells is None else (q_cells[part], i_cells[:, 0])))
+            # Rounding decides ties, so a little less than the k-th best is looked at too.
+            row, place = np.nonzero(cos >= np.maximum(np.partition(cos, -most, axis=1)[:, [-most]], min_cos) - 1e-8)
+            near = np.round(cos[row, place], 9)
+            order = np.lexsort((place, -near, row))
+            row, place, near = row[order], place[order], near[order]
+            kept = (near >= min_cos) & (np.arange(len(row)) - np.searchsorted(row, row) < most)
+            rows.append(row[kept] + at)
+            places.append(place[kept])
+            found.append(near[kept])
+    return pa.table({"qkey": queries["key"].take(pa.array(np.concatenate(rows))), "ikey": items["key"].take(pa.array(np.concatenate(places))),
+                     "cos": np.concatenate(found)})
+
+
+def matches_by_block(queries: DataFrame, items: DataFrame, min_cos: float, k: int | None) -> DataFrame:
+    """(qkey, ikey, cos): per query and block of items the k nearest at `min_cos` or more, ties by item key.
+
+    Every block of queries meets every block of items in a group of its own, so a task holds one of each."""
+    (queries, q_count), (items, i_count) = blocks(queries, "q_block"), blocks(items, "i_block")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    pairs = (queries.withColumn("i_block", every(i_count)).groupBy("q_block", "i_block")
+             .cogroup(items.withColumn("q_block", every(q_count)).groupBy("q_block", "i_block")))
+    return pairs.applyInArrow(lambda q, i: nearest_in_block(q, i, min_cos, k), "qkey string, ikey string, cos double")
 
 
 def cell_finder(centres: np.ndarray, most: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """For mapInPandas: each (key, v) once for each of its `most` nearest centres, as `cell`."""
+    """For mapInPandas: each (key, v) with its `most` nearest centres, as `cells`."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if len(pdf):
-                cells = np.argsort(-np.stack(pdf["v"]) @ centres.T, axis=1, kind="stable")[:, :most]
-                yield pdf.assign(cell=list(cells)).explode("cell")
+        for pdf in pieces(batches):
+            yield pdf.assign(cells=list(np.argsort(-np.stack(pdf["v"]) @ centres.T, axis=1, kind="stable")[:, :most]))
     return find
 
 
-def matches_by_cluster(queries: DataFrame, items: DataFrame, min_cos: float, probes: float = PROBES) -> DataFrame:
-    """(qkey, ikey, cos) at `min_cos` or more between a query and the items of the clusters nearest to it.
+def matches_by_cluster(queries: DataFrame, items: DataFrame, min_cos: float, probes: float = PROBES, k: int | None = None) -> DataFrame:
+    """(qkey, ikey, cos) at `min_cos` or more between a query and the items of the clusters nearest to it; with `k`,
+    the k nearest of each block of items.
 
     There are about as many clusters as the square root of the number of items, 1,000 at most. Items in other
     clusters are missed; a higher share of `probes` misses fewer and compares more."""
     clusters = min(1000, round(items.count() ** 0.5))
     if clusters < 2:
-        return matched_pairs(queries.withColumn("cell", F.lit(0)), items.withColumn("cell", F.lit(0)), min_cos)
+        return matches_by_block(queries, items, min_cos, k)
     model = KMeans(k=clusters, seed=1, featuresCol="f", distanceMeasure="cosine").fit(items.select(array_to_vector("v").alias("f")))
-    centres, schema = np.stack(model.clusterCenters()), "key string, v array<double>, cell int"
-    return matched_pairs(queries.mapInPandas(cell_finder(centres, ceil(probes * len(centres))), schema),
-                         items.mapInPandas(cell_finder(centres, 1), schema), min_cos)
-
-
-def matched_pairs(queries: DataFrame, items: DataFrame, min_cos: float) -> DataFrame:
-    """(qkey, ikey, cos) of the vectors of a cell whose cosine reaches `min_cos`."""
-    dot = F.aggregate(F.zip_with("qv", "iv", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
-    pairs = (queries.select(F.col("key").alias("qkey"), F.col("v").alias("qv"), "cell")
-             .join(items.select(F.col("key").alias("ikey"), F.col("v").alias("iv"), "cell"), "cell"))
-    return pairs.select("qkey", "ikey", F.round(dot, 9).alias("cos")).filter(F.col("cos") >= min_cos)
+    centres, schema = np.stack(model.clusterCenters()), "key string, v array<double>, cells array<int>"
+    return matches_by_block(queries.mapInPandas(cell_finder(centres, ceil(probes * len(centres))), schema),
+                            items.mapInPandas(cell_finder(centres, 1), schema), min_cos, k)
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -212,7 +242,7 @@ def nearest_items(texts: DataFrame, items: DataFrame, approximate: bool = False,
     encoder = TextEncoder(items)
     queries = texts.select("query").distinct().withColumn("qkey", F.sha2("query", 256))
     asked = saved(encoder.encode(queries, "qkey", "query"), "query-vectors")
-    found = (matches_by_cluster(asked, encoder.items, min_cos) if approximate
+    found = (matches_by_cluster(asked, encoder.items, min_cos, k=k) if approximate
              else matches_by_block(asked, encoder.items, min_cos, k))
     order = Window.partitionBy("qkey").orderBy(F.col("cos").desc(), "ikey")
     best = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

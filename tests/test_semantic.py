@@ -44,6 +44,14 @@ def test_blocks_and_clusters_match_brute_force(spark, monkeypatch):
     assert near.count() <= 0.5 * 60 * 400
 
 
+def test_block_search_holds_one_block_of_each_side(spark, monkeypatch):
+    vectors = spark.createDataFrame([(f"{i:03}", [1.0, i / 100]) for i in range(90)], "key string, v array<double>")
+    monkeypatch.setattr(semantic.blocks, "__defaults__", (30,))
+    found = semantic.matches_by_cluster(vectors, vectors, 0.4, k=2).toPandas()
+    assert found.groupby("qkey").size().max() <= 2 * 3  # two of each of three blocks
+    assert set(found.qkey) == {f"{i:03}" for i in range(90)}
+
+
 def test_search_without_items_or_queries(spark, items):
     texts = spark.createDataFrame([("lamp",)], "query string")
     for approximate in (False, True):
