@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 FOLDER = "topic_partition="
+BATCH = 10_000  # messages that a task holds at a time
 
 
 class OffsetRange(InputPartition):
@@ -61,7 +62,9 @@ class TopicReader(DataSourceStreamReader):
         stored = ds.dataset(f"{root}/{FOLDER}{partition.partition}", filesystem=system, format="parquet")
         offset, types = ds.field("topic_offset"), to_arrow_schema(self.schema)
         names = [n for n in self.schema.names if n != "topic_partition"]
-        for batch in stored.to_batches(columns=names, filter=(offset >= partition.begin) & (offset < partition.end)):
+        wanted = (offset >= partition.begin) & (offset < partition.end)
+        # Read little ahead: by default, the scan would hold millions of messages.
+        for batch in stored.to_batches(columns=names, filter=wanted, batch_size=BATCH, batch_readahead=1, fragment_readahead=1):
             number = pa.array([partition.partition] * len(batch), pa.int32())
             columns = {**dict(zip(names, batch.columns)), "topic_partition": number}
             yield pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) for f in types], schema=types)
