@@ -5,6 +5,7 @@ All texts below are made up for the tests."""
 import os
 import random
 import re
+import time
 import zlib
 
 import duckdb
@@ -57,6 +58,17 @@ def test_components_of_chains_stars_and_loops(spark):
     assert component_roots(links.limit(0)).count() == 0
 
 
+def test_stored_tables_leave_no_shuffles_on_disk(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    before = shuffles()
+    suffixes.stored(spark.range(1000).repartition(3, "id"), "numbers")
+    until = time.monotonic() + 20  # files are removed in the background
+    while shuffles() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffles() - before
+
+
 def test_fingerprint_entries_are_never_broadcast(spark):
     prints = simhash.stored(spark.createDataFrame([(i,) for i in range(50)], "print long"), "prints")
     plan = simhash.close_pairs(prints)._jdf.queryExecution().executedPlan().toString()
