@@ -201,6 +201,12 @@ def test_feature_pipeline_matches_encoders_and_reloads(spark, tmp_path):
     assert again == got
 
 
+def test_a_training_part_has_about_200_000_rows(spark):
+    from feedlens.plans import churn
+    rows = spark.range(1_000_001, numPartitions=1).withColumnRenamed("id", "impression_id")
+    assert churn._spread(rows).rdd.getNumPartitions() == 6
+
+
 def test_training_rows_are_spread_by_their_number(spark, monkeypatch):
     from feedlens.plans import churn
     rows = spark.range(100).toDF("impression_id").coalesce(1)
