@@ -1,6 +1,7 @@
 """Scoring with saved models, names of feature slots, supplied classifiers, and Shapley values of any model."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -29,6 +30,18 @@ def test_saved_churn_model_gives_the_same_scores(spark, small_dir):
         assert lit <= set(zip(churn.CATEGORICAL, row.texts)) and lit
 
 
+def test_scoring_images_takes_no_more_memory_for_more_classes(spark):
+    x = np.random.default_rng(0).random((60, 3072))
+    rows = [("train", i, f"c{i:02}", v.tolist()) for i, v in enumerate(x)]
+    predict, names = images.centroid_model(spark.createDataFrame(rows, "split string, class_index int, class_name string, pixels array<double>"))
+    tracemalloc.start()
+    best = predict(x).argmax(axis=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert best.tolist() == list(range(60)) and len(names) == 60
+    assert peak < 10 * x.nbytes
+
+
 def test_saved_user_network_is_not_trained_again(spark, small_dir):
     model_dir = fresh_dir(spark, "users")
     identify.train_mode(spark, small_dir, model_dir, steps=3)
