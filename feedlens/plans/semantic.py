@@ -87,18 +87,24 @@ def packed(vectors: DataFrame) -> DataFrame:
     return entries.select("key", F.col("e.dim").alias("dims"), F.col("e.weight").alias("weights"))
 
 
+def summed_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For mapInPandas: (dim, sums), the products of each dimension with every other summed over the packed rows,
+    a few dimensions at a time so that no second copy of the sums is held."""
+    total = np.zeros((DIMENSIONS, DIMENSIONS))
+    for pdf in pieces(batches):
+        x = dense_rows(pdf)
+        for at in range(0, DIMENSIONS, 256):
+            total[at:at + 256] += x[:, at:at + 256].T @ x
+    used = np.flatnonzero(total.any(axis=1))
+    for at in range(0, len(used), 256):
+        part = used[at:at + 256]
+        yield pd.DataFrame({"dim": part, "sums": pd.Series(list(total[part]), dtype=object)})
+
+
 def main_directions(items: DataFrame, most: int = DIRECTIONS) -> np.ndarray:
     """The `most` directions (as columns) that hold most of the packed items' length, fewer if the items span
     fewer. Tasks sum products of dimensions; only their total, of a fixed size, reaches the driver."""
-    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((DIMENSIONS, DIMENSIONS))
-        for pdf in pieces(batches):
-            x = dense_rows(pdf)
-            total += x.T @ x
-        used = np.flatnonzero(total.any(axis=1))
-        yield pd.DataFrame({"dim": used, "sums": pd.Series(list(total[used]), dtype=object)})
-
-    sums = items.select("dims", "weights").mapInPandas(products, "dim int, sums array<double>")
+    sums = items.select("dims", "weights").mapInPandas(summed_products, "dim int, sums array<double>")
     rows = sums.groupBy("dim").agg(Summarizer.sum(array_to_vector("sums")).alias("sums")).collect()
     total = np.zeros((DIMENSIONS, DIMENSIONS))
     for row in rows:

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from feedlens.plans import catalog, search, semantic
@@ -52,6 +53,15 @@ def test_block_search_holds_one_block_of_each_side(spark, monkeypatch):
     assert set(found.qkey) == {f"{i:03}" for i in range(90)}
 
 
+def test_sums_of_products_are_handed_on_in_parts():
+    rng = np.random.default_rng(5)
+    rows = pd.DataFrame({"dims": [np.sort(rng.choice(semantic.DIMENSIONS, 60, replace=False)) for _ in range(700)], "weights": list(rng.random((700, 60)))})
+    found = list(semantic.summed_products(iter([rows])))
+    x = semantic.dense_rows(rows)
+    assert max(map(len, found)) <= 256 and len(found) > 1
+    assert np.allclose(np.stack(pd.concat(found).sums), (x.T @ x)[pd.concat(found).dim])
+
+
 def test_search_without_items_or_queries(spark, items):
     texts = spark.createDataFrame([("lamp",)], "query string")
     for approximate in (False, True):
