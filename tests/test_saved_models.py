@@ -1,6 +1,7 @@
 """Scoring with saved models, names of feature slots, supplied classifiers, and Shapley values of any model."""
 
 import os
+import re
 import tracemalloc
 
 import numpy as np
@@ -30,6 +31,28 @@ def test_saved_churn_model_gives_the_same_scores(spark, small_dir):
         assert lit <= set(zip(churn.CATEGORICAL, row.texts)) and lit
 
 
+def test_only_scores_are_shuffled_and_copies_scored_once(spark, small_dir, capsys):
+    model_dir = fresh_dir(spark, "churn")
+    churn.train_churn_model(spark, small_dir, "logistic", model_dir)
+    every = churn.churn_model_rescore(spark, small_dir, model_dir)
+    labels = {r.impression_id: r.is_churn for r in churn.labelled_impressions(spark, small_dir).collect()}
+    assert sorted((r.impression_id, r.is_churn) for r in every.collect()) == sorted(labels.items())
+    capsys.readouterr()
+    every.explain("formatted")
+    widths = re.findall(r"\) Exchange *\nInput \[(\d+)\]", capsys.readouterr().out)
+    assert widths and max(map(int, widths)) < 10
+
+
+def test_training_rows_carry_the_features_of_their_impression(spark, small_dir):
+    columns = ["user_age", "platform", "counter_create_like"]
+    rows = churn.training_rows(spark, small_dir, fresh_dir(spark, "rows"), *columns)
+    chosen = churn.churn_training_split(spark, small_dir)
+    features = churn.impressions(spark, small_dir).select("impression_id", *columns).distinct()
+    order = ["impression_id", "user_id", "is_churn", "split", *columns]
+    found, expected = (sorted(map(repr, x.select(order).collect())) for x in (rows, chosen.join(features, "impression_id")))
+    assert found == expected and found
+
+
 def test_scoring_images_takes_no_more_memory_for_more_classes(spark):
     x = np.random.default_rng(0).random((60, 3072))
     rows = [("train", i, f"c{i:02}", v.tolist()) for i, v in enumerate(x)]
